@@ -115,12 +115,47 @@ def _lookup(fact: DataFrame, dim: DataFrame, natural_key: str, surrogate: str) -
 
 @dataclass
 class Fact:
-    """The purchase fact and the current purchases rejected by date."""
+    """The purchase fact and the current purchases rejected by date.
+
+    ``rows`` is the fact without ``transaction_sk``. The dense transaction
+    key needs a range shuffle of the whole fact, so analyses that only
+    aggregate read ``rows`` and leave that shuffle to the load that writes
+    the table.
+    """
 
     table: DataFrame
+    rows: DataFrame
     quarantine: DataFrame
 
 
+def dated_purchases(current: DataFrame, start: str = "2024-01-01", end: str = "2024-12-31") -> tuple[DataFrame, DataFrame]:
+    """Split current purchases into those dated inside ``start``..``end``
+    (with their ``date_sk``) and those outside, tagged ``date_out_of_range``."""
+    day = F.to_date("transaction_date")
+    in_range = day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    dated = current.withColumn("_in_range", F.coalesce(in_range, F.lit(False)))
+    rejected = (dated.filter(~F.col("_in_range")).drop("_in_range")
+                .withColumn("reason", F.lit("date_out_of_range")))
+    kept = dated.filter(F.col("_in_range")).drop("_in_range").withColumn("date_sk", date_key(day))
+    return kept, rejected
+
+
+def resolve_keys(kept: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Swap natural ids for surrogate keys, for the dimensions given.
+
+    ``dims`` maps ``customer_sk``, ``product_sk`` or ``campaign_sk`` to its
+    dimension. Only the requested lookups are joined, so an analysis that
+    needs one key does not shuffle the fact against the other dimensions.
+    """
+    natural = {"customer_sk": "customer_id", "product_sk": "product_id", "campaign_sk": "campaign_id"}
+    out = kept
+    for surrogate in ("customer_sk", "product_sk", "campaign_sk"):
+        if surrogate in dims:
+            out = _lookup(out, dims[surrogate], natural[surrogate], surrogate)
+    present = [c for c in schemas.FACT_COLUMNS if c in out.columns]
+    return out.select(present)
+
+
 def build_fact(current: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                dim_campaign: DataFrame, start: str = "2024-01-01", end: str = "2024-12-31") -> Fact:
     """The purchase fact from conformed purchases and the dimensions.
@@ -131,17 +166,11 @@ def build_fact(current: DataFrame, dim_customer: DataFrame, dim_product: DataFra
     surrogate key. ``campaign_sk`` is resolved even when ``ad_exposed`` is
     false. ``transaction_sk`` numbers the kept transactions 1..n by id.
     """
-    day = F.to_date("transaction_date")
-    in_range = day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    dated = current.withColumn("_in_range", F.coalesce(in_range, F.lit(False)))
-    rejected = (dated.filter(~F.col("_in_range")).drop("_in_range")
-                .withColumn("reason", F.lit("date_out_of_range")))
-    kept = dated.filter(F.col("_in_range")).drop("_in_range").withColumn("date_sk", date_key(day))
-    keyed = _lookup(kept, dim_customer, "customer_id", "customer_sk")
-    keyed = _lookup(keyed, dim_product, "product_id", "product_sk")
-    keyed = _lookup(keyed, dim_campaign, "campaign_id", "campaign_sk")
+    kept, rejected = dated_purchases(current, start, end)
+    keyed = resolve_keys(kept, {"customer_sk": dim_customer, "product_sk": dim_product,
+                                "campaign_sk": dim_campaign})
     table = dense_sequence(keyed, ["transaction_id"], "transaction_sk").select(schemas.FACT_COLUMNS)
-    return Fact(table=table, quarantine=rejected)
+    return Fact(table=table, rows=keyed, quarantine=rejected)
 
 
 def line_pricing(current: DataFrame, dim_product: DataFrame) -> DataFrame:

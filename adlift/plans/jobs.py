@@ -44,8 +44,8 @@ def attribution_report_job(star, report_dir: str, show: bool = True) -> DataFram
     Shows the top five campaigns per model with display labels. Linear
     credit totals fall below exposed revenue by design.
     """
-    last = attribution.last_touch_attribution(star.fact, star.dim_campaign)
-    linear = attribution.linear_attribution(star.fact, star.dim_campaign)
+    last = attribution.last_touch_attribution(star.facts, star.dim_campaign)
+    linear = attribution.linear_attribution(star.facts, star.dim_campaign)
     results = attribution.attribution_results(last, linear)
     path = f"{report_dir}/attribution_results"
     csv_sink(results, path, single_file=True)
@@ -57,11 +57,11 @@ def attribution_report_job(star, report_dir: str, show: bool = True) -> DataFram
 
 def ab_test_report_job(star, report_dir: str, alpha: float = 0.05) -> DataFrame:
     """Welch t-test, chi-square test and lift by channel; writes two reports."""
-    lift = experiments.lift_by_channel(star.fact, star.dim_campaign)
+    lift = experiments.lift_by_channel(star.facts, star.dim_campaign)
     csv_sink(lift, f"{report_dir}/lift_by_channel", single_file=True)
-    freq = experiments.customer_frequency(star.fact)
+    freq = experiments.customer_frequency(star.facts)
     contingency = experiments.frequency_contingency(freq, experiments.median_frequency(freq))
-    report = experiments.ab_test_results(experiments.welch_t_test(star.fact),
+    report = experiments.ab_test_results(experiments.welch_t_test(star.facts),
                                          experiments.chi_square_test(contingency),
                                          experiments.frequency_by_arm(freq), alpha)
     path = f"{report_dir}/ab_test_results"
@@ -79,7 +79,7 @@ class ModelReports:
 def exposure_model_job(star, report_dir: str, seed: int = 42) -> ModelReports:
     """Fit both exposure models once, score the holdout and write the reports."""
     spark = star_spark(star)
-    joined = warehouse.model_star_join(star.fact, star.dim_customer, star.dim_date, star.dim_product)
+    joined = warehouse.model_star_join(star.facts, star.dim_customer, star.dim_date, star.dim_product)
     features = modeling.exposure_features(joined, modeling.label_encoding(joined))
     models = modeling.ExposureModels.fit(features, seed=seed)
     scored = models.scored_test()

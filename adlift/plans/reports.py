@@ -22,7 +22,7 @@ from adlift.operators import quality as qa
 from adlift.operators import warehouse as wh
 from adlift.plans import jobs
 from adlift.plans.star import StarSchema, StoredStar
-from adlift.session import run_folder
+from adlift.session import run_folder, shared_dir
 from adlift.sources import csv_io
 from adlift.sources.raw import RawTables, table_path
 from adlift.sources.tables import write_table
@@ -30,7 +30,14 @@ from adlift.streaming import purchases as stream
 
 
 def _star(spark: SparkSession, data_dir: str) -> StarSchema:
-    return StarSchema.from_dir(spark, data_dir)
+    return StarSchema.from_dir(spark, data_dir, materialize=True)
+
+
+def _frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per (customer, arm), checkpointed: the median, the
+    contingency table and the arm means all read it."""
+    shared_dir(spark)
+    return exp.customer_frequency(_star(spark, data_dir).facts_with("customer_sk")).checkpoint()
 
 
 # Warehouse build -----------------------------------------------------------
@@ -98,7 +105,7 @@ def fact_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases with customer, day and product attributes for modelling."""
     star = _star(spark, data_dir)
-    return wh.model_star_join(star.fact, star.dim_customer, star.dim_date, star.dim_product)
+    return wh.model_star_join(star.facts_with("customer_sk", "product_sk"), star.dim_customer, star.dim_date, star.dim_product)
 
 
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +130,19 @@ def campaigns_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-touch credit, order value and ROAS per campaign."""
     star = _star(spark, data_dir)
-    return attr.last_touch_attribution(star.fact, star.dim_campaign)
+    return attr.last_touch_attribution(star.facts_with("campaign_sk"), star.dim_campaign)
 
 
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear credit per campaign (own campaign only, as specified)."""
     star = _star(spark, data_dir)
-    return attr.linear_attribution(star.fact, star.dim_campaign)
+    return attr.linear_attribution(star.facts_with("customer_sk", "campaign_sk"), star.dim_campaign)
 
 
 def _attribution_results(star) -> DataFrame:
-    return attr.attribution_results(attr.last_touch_attribution(star.fact, star.dim_campaign),
-                                    attr.linear_attribution(star.fact, star.dim_campaign))
+    facts = star.facts_with("customer_sk", "campaign_sk")
+    return attr.attribution_results(attr.last_touch_attribution(facts, star.dim_campaign),
+                                    attr.linear_attribution(facts, star.dim_campaign))
 
 
 def attribution_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +166,7 @@ def top_campaign_display(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases inside each campaign's window and the share exposed to it."""
     star = _star(spark, data_dir)
-    return attr.campaign_window_reach(star.dim_campaign, star.fact)
+    return attr.campaign_window_reach(star.dim_campaign, star.facts_with("campaign_sk"))
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,59 +185,61 @@ def attribution_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, average order value and revenue per exposure arm."""
-    return exp.exposure_summary(_star(spark, data_dir).fact)
+    return exp.exposure_summary(_star(spark, data_dir).facts_with())
 
 
 def exposure_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row overview of the exposure split."""
-    return exp.exposure_overview(_star(spark, data_dir).fact)
+    return exp.exposure_overview(_star(spark, data_dir).facts_with())
 
 
 def customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per (customer, arm)."""
-    return exp.customer_frequency(_star(spark, data_dir).fact)
+    return _frequency(spark, data_dir)
 
 
 def median_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact pooled median purchases per (customer, arm)."""
-    return exp.median_frequency(exp.customer_frequency(_star(spark, data_dir).fact))
+    return exp.median_frequency(_frequency(spark, data_dir))
 
 
 def frequency_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs by arm and high/low frequency."""
-    freq = exp.customer_frequency(_star(spark, data_dir).fact)
+    freq = _frequency(spark, data_dir)
     return exp.frequency_contingency(freq, exp.median_frequency(freq))
 
 
 def frequency_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean purchases per customer in each arm."""
-    return exp.frequency_by_arm(exp.customer_frequency(_star(spark, data_dir).fact))
+    return exp.frequency_by_arm(_frequency(spark, data_dir))
 
 
 def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test of order value, exposed minus organic."""
-    return exp.welch_t_test(_star(spark, data_dir).fact)
+    return exp.welch_t_test(_star(spark, data_dir).facts_with())
 
 
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of exposure arm against high/low purchase frequency."""
-    freq = exp.customer_frequency(_star(spark, data_dir).fact)
+    freq = _frequency(spark, data_dir)
     return exp.chi_square_test(exp.frequency_contingency(freq, exp.median_frequency(freq)))
 
 
 def lift_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad channel order-value lift over organic, written as headed CSV."""
     star = _star(spark, data_dir)
-    report = exp.lift_by_channel(star.fact, star.dim_campaign)
+    report = exp.lift_by_channel(star.facts_with("campaign_sk"), star.dim_campaign)
     path = f"{run_folder(spark, 'reports')}/lift_by_channel"
     csv_io.csv_sink(report, path, single_file=True)
     return jobs.read_report(spark, path, report.schema)
 
 
 def _ab_test_results(star) -> DataFrame:
-    freq = exp.customer_frequency(star.fact)
+    facts = star.facts_with("customer_sk")
+    shared_dir(star.spark)
+    freq = exp.customer_frequency(facts).checkpoint()
     contingency = exp.frequency_contingency(freq, exp.median_frequency(freq))
-    return exp.ab_test_results(exp.welch_t_test(star.fact), exp.chi_square_test(contingency),
+    return exp.ab_test_results(exp.welch_t_test(facts), exp.chi_square_test(contingency),
                                exp.frequency_by_arm(freq))
 
 
@@ -250,12 +260,12 @@ def ab_test_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate pooled median purchases per (customer, arm)."""
-    return exp.approx_median_frequency(exp.customer_frequency(_star(spark, data_dir).fact))
+    return exp.approx_median_frequency(_frequency(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate order-value deciles per arm."""
-    return exp.approx_order_value_quantiles(_star(spark, data_dir).fact)
+    return exp.approx_order_value_quantiles(_star(spark, data_dir).facts_with())
 
 
 # Exposure models -----------------------------------------------------------
@@ -265,7 +275,7 @@ _MODEL_CACHE: dict[tuple, mdl.ExposureModels] = {}
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
-    joined = wh.model_star_join(star.fact, star.dim_customer, star.dim_date, star.dim_product)
+    joined = wh.model_star_join(star.facts_with("customer_sk", "product_sk"), star.dim_customer, star.dim_date, star.dim_product)
     return mdl.exposure_features(joined, mdl.label_encoding(joined))
 
 

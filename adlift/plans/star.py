@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlift import schemas
 from adlift.operators import warehouse
+from adlift.session import shared_dir
 from adlift.sources.raw import RawTables
 
 
@@ -25,11 +26,20 @@ class StarSchema:
     raw: RawTables
     start: str = "2024-01-01"
     end: str = "2024-12-31"
+    materialize: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, start: str = "2024-01-01",
-                 end: str = "2024-12-31") -> "StarSchema":
-        return cls(spark, RawTables.read(spark, data_dir), start, end)
+                 end: str = "2024-12-31", materialize: bool = False) -> "StarSchema":
+        return cls(spark, RawTables.read(spark, data_dir), start, end, materialize)
+
+    def _built(self, dim: warehouse.Dimension) -> warehouse.Dimension:
+        """With ``materialize``, write each dimension once to the checkpoint
+        folder, so every later use reads it instead of rebuilding it."""
+        if not self.materialize:
+            return dim
+        shared_dir(self.spark)
+        return warehouse.Dimension(table=dim.table.checkpoint(), quarantine=dim.quarantine)
 
     @cached_property
     def current_purchases(self) -> DataFrame:
@@ -37,15 +47,15 @@ class StarSchema:
 
     @cached_property
     def customers(self) -> warehouse.Dimension:
-        return warehouse.build_dimension(self.raw.shoppers, schemas.SHOPPERS)
+        return self._built(warehouse.build_dimension(self.raw.shoppers, schemas.SHOPPERS))
 
     @cached_property
     def products(self) -> warehouse.Dimension:
-        return warehouse.build_dimension(self.raw.products, schemas.PRODUCTS)
+        return self._built(warehouse.build_dimension(self.raw.products, schemas.PRODUCTS))
 
     @cached_property
     def campaigns(self) -> warehouse.Dimension:
-        return warehouse.build_dimension(self.raw.campaigns, schemas.CAMPAIGNS)
+        return self._built(warehouse.build_dimension(self.raw.campaigns, schemas.CAMPAIGNS))
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -70,11 +80,27 @@ class StarSchema:
 
     @property
     def fact(self) -> DataFrame:
+        """The fact as stored, with its dense ``transaction_sk``."""
         return self.fact_build.table
 
+    @property
+    def facts(self) -> DataFrame:
+        """Fact rows for analysis: every column but ``transaction_sk``."""
+        return self.fact_build.rows
+
+    @cached_property
+    def _dated(self) -> DataFrame:
+        return warehouse.dated_purchases(self.current_purchases, self.start, self.end)[0]
+
+    def facts_with(self, *keys: str) -> DataFrame:
+        """Fact rows with only the surrogate keys named (and no ``transaction_sk``)."""
+        dims = {"customer_sk": self.dim_customer, "product_sk": self.dim_product,
+                "campaign_sk": self.dim_campaign}
+        return warehouse.resolve_keys(self._dated, {k: dims[k] for k in keys})
+
     @cached_property
     def fact_with_campaign(self) -> DataFrame:
-        return warehouse.fact_with_campaign(self.fact, self.dim_campaign)
+        return warehouse.fact_with_campaign(self.facts_with("customer_sk", "campaign_sk"), self.dim_campaign)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_customer": self.dim_customer, "dim_product": self.dim_product,
@@ -117,6 +143,13 @@ class StoredStar:
     def fact(self) -> DataFrame:
         return self.table("fact_transactions")
 
+    @property
+    def facts(self) -> DataFrame:
+        return self.fact
+
+    def facts_with(self, *keys: str) -> DataFrame:
+        return self.fact
+
     @property
     def dim_customer(self) -> DataFrame:
         return self.table("dim_customer")

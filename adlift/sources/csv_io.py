@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from adlift.schemas import TableSpec, spark_type
 
-_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _as_text(df: DataFrame) -> DataFrame:
