@@ -6,6 +6,12 @@ each partition; each partition then numbers its own rows, the per-partition
 row counts (one small row per partition) give running offsets, and the
 offsets are broadcast back. The result is 1..n in the requested order with
 no gaps, whatever the input partitioning.
+
+The range bounds come from sampling, and a sample of shuffled input depends
+on the order rows arrive in. The numbered partitions are therefore written
+once with a reliable checkpoint (to ``spark.checkpoint.dir``) before the
+counts and the rows are read: both then see the same partitions, and a task
+re-run after a lost executor reads the checkpoint instead of re-sampling.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlift.session import shared_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -31,9 +39,10 @@ def dense_sequence(df: DataFrame, order_by: list[str | Column], name: str,
     """
     n = _partitions(df, num_partitions)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    mid = F.monotonically_increasing_id()
-    tagged = (ranged.withColumn("_mid", mid)
+    numbered = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    tagged = (numbered
               .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

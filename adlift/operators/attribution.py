@@ -44,6 +44,23 @@ def campaigns_per_customer(fact_with_campaign: DataFrame) -> DataFrame:
     return exposed.groupBy("customer_sk").agg(F.count_distinct("campaign_id").alias("num_campaigns"))
 
 
+def campaign_kpis(df: DataFrame, revenue: str = "attributed_revenue",
+                  transactions: str = "attributed_transactions") -> DataFrame:
+    """Order value (2 places) and return on ad spend (4 places), rounded half-even;
+    NULL where the divisor is 0."""
+    rev = F.col(revenue).cast("double")
+    txn = F.col(transactions).cast("double")
+    budget = F.col("budget_usd").cast("double")
+    return (df.withColumn("avg_order_value", round_even(F.when(txn != 0, rev / txn), 2))
+              .withColumn("roas", round_even(F.when(budget != 0, rev / budget), 4)))
+
+
+def sort_report(df: DataFrame, keys: list[str], ascending: list[bool]) -> DataFrame:
+    """Sort on several keys with mixed directions, NULLs last."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() if up else F.col(k).desc_nulls_last()
+                        for k, up in zip(keys, ascending)])
+
+
 def last_touch_attribution(fact: DataFrame, dim_campaign: DataFrame) -> DataFrame:
     """Full credit to the campaign recorded on each exposed purchase.
 
@@ -55,15 +72,10 @@ def last_touch_attribution(fact: DataFrame, dim_campaign: DataFrame) -> DataFram
                     .agg(F.count(F.lit(1)).alias("attributed_transactions"),
                          F.sum("total_amount").alias("_revenue")))
     joined = per_campaign.join(_complete_campaigns(dim_campaign), "campaign_sk", "inner")
-    revenue = F.coalesce(F.col("_revenue"), F.lit(0)).cast("double")
-    return joined.select(
-        *schemas.CAMPAIGN_ATTRIBUTES,
-        F.col("attributed_transactions"),
-        revenue.alias("attributed_revenue"),
-        round_even(revenue / F.col("attributed_transactions"), 2).alias("avg_order_value"),
-        round_even(F.when(F.col("budget_usd") != 0, revenue / F.col("budget_usd").cast("double")), 4).alias("roas"),
-        F.lit("last_touch").alias("attribution_model"),
-    )
+    credited = joined.select(
+        *schemas.CAMPAIGN_ATTRIBUTES, "attributed_transactions",
+        F.coalesce(F.col("_revenue"), F.lit(0)).cast("double").alias("attributed_revenue"))
+    return campaign_kpis(credited).withColumn("attribution_model", F.lit("last_touch")).select(REPORT_COLUMNS)
 
 
 def linear_attribution(fact: DataFrame, dim_campaign: DataFrame) -> DataFrame:
@@ -93,16 +105,10 @@ def linear_attribution(fact: DataFrame, dim_campaign: DataFrame) -> DataFrame:
         F.sum(F.col("_rows") / F.col("_n")).alias("_txn"),
         F.sum(F.col("_amount").cast("double") / F.col("_n")).alias("_rev"))
     joined = credit.join(_complete_campaigns(dim_campaign), "campaign_sk", "inner")
-    txn = round_even("_txn", 1)
-    rev = round_even("_rev", 2)
-    return joined.select(
-        *schemas.CAMPAIGN_ATTRIBUTES,
-        txn.alias("attributed_transactions"),
-        rev.alias("attributed_revenue"),
-        round_even(F.when(txn != 0, rev / txn), 2).alias("avg_order_value"),
-        round_even(F.when(F.col("budget_usd") != 0, rev / F.col("budget_usd").cast("double")), 4).alias("roas"),
-        F.lit("linear_mta").alias("attribution_model"),
-    )
+    credited = joined.select(*schemas.CAMPAIGN_ATTRIBUTES,
+                             round_even("_txn", 1).alias("attributed_transactions"),
+                             round_even("_rev", 2).alias("attributed_revenue"))
+    return campaign_kpis(credited).withColumn("attribution_model", F.lit("linear_mta")).select(REPORT_COLUMNS)
 
 
 def attribution_results(last_touch: DataFrame, linear: DataFrame) -> DataFrame:
@@ -110,8 +116,7 @@ def attribution_results(last_touch: DataFrame, linear: DataFrame) -> DataFrame:
     both = (last_touch.withColumn("attributed_transactions", F.col("attributed_transactions").cast("double"))
             .select(REPORT_COLUMNS)
             .unionByName(linear.select(REPORT_COLUMNS)))
-    return both.orderBy(F.col("attribution_model").asc(), F.col("attributed_revenue").desc_nulls_last(),
-                        F.col("campaign_id").asc())
+    return sort_report(both, ["attribution_model", "attributed_revenue", "campaign_id"], [True, False, True])
 
 
 def top_campaigns(results: DataFrame, k: int = 5) -> DataFrame:

@@ -17,6 +17,33 @@ from adlift.functions.rounding import round_even
 from adlift.functions.stats import chi_square_upper_p, relative_lift, student_t_two_sided_p
 
 
+def exposure_filter(df: DataFrame, exposed: bool = True) -> DataFrame:
+    """The exposed (or the organic) rows."""
+    return df.filter(F.col("ad_exposed") == F.lit(exposed))
+
+
+def channel_or_organic(fact: DataFrame, dim_campaign: DataFrame, baseline: str = "organic") -> DataFrame:
+    """Label each purchase with its campaign's ad channel, or ``baseline`` when
+    that is NULL (no campaign, an unknown one, or one without a channel).
+
+    The purchase's own sales channel is replaced, not kept, since the two
+    meanings of "channel" must not mix.
+    """
+    channels = dim_campaign.select("campaign_sk", F.col("channel").alias("_ad_channel"))
+    return (fact.drop("channel").join(channels, "campaign_sk", "left")
+            .withColumn("channel", F.coalesce(F.col("_ad_channel"), F.lit(baseline))).drop("_ad_channel"))
+
+
+def high_frequency_flag(freq: DataFrame, median: DataFrame) -> DataFrame:
+    """``high_freq = txn_count >= median``; a count equal to the median is high.
+
+    The median is a one-row table, broadcast to every task.
+    """
+    cut = median.select("median_txn_count")
+    return freq.crossJoin(F.broadcast(cut)).withColumn(
+        "high_freq", F.col("txn_count") >= F.col("median_txn_count")).drop("median_txn_count")
+
+
 def exposure_summary(fact: DataFrame) -> DataFrame:
     """Count, average order value and revenue per arm, exposed row first.
 
@@ -100,9 +127,8 @@ def frequency_contingency(freq: DataFrame, median: DataFrame) -> DataFrame:
     Rows are every combination of an arm present and a frequency level
     present, so the table has at most four cells.
     """
-    cut = median.select("median_txn_count").filter(F.col("median_txn_count").isNotNull())
-    flagged = freq.crossJoin(F.broadcast(cut)).select(
-        "ad_exposed", (F.col("txn_count") >= F.col("median_txn_count")).alias("high_freq"))
+    cut = median.filter(F.col("median_txn_count").isNotNull())
+    flagged = high_frequency_flag(freq, cut).select("ad_exposed", "high_freq")
     cells = flagged.groupBy("ad_exposed", "high_freq").agg(F.count(F.lit(1)).alias("_pairs"))
     arms = cells.select("ad_exposed").distinct()
     levels = cells.select("high_freq").distinct()

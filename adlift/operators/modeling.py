@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from adlift.functions.ranking import dense_sequence
 from adlift.functions.rounding import round_even
 from adlift.schemas import FEATURES
+from adlift.session import shared_dir
 
 ENCODED = {"loyalty_tier": "loyalty_tier_enc", "product_category": "product_category_enc"}
 
@@ -181,15 +182,18 @@ def exact_auc(scored: DataFrame, score_col: str, label_col: str = "label",
     divided by P * N. Rows are first grouped by score, then the grouped
     scores are range-partitioned by (group, score); per-partition negative
     totals (one row per partition) give the running offsets, so no window
-    ever spans the whole table in one task. NULL when a class is absent.
+    ever spans the whole table in one task. The range-partitioned scores are
+    checkpointed, so the totals and the rows see the same partitions. NULL
+    when a class is absent.
     """
     by = by or []
     grouped = scored.groupBy(*by, score_col).agg(
         F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(label_col) == 1, 0).otherwise(1)).alias("_neg"))
     n = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    shared_dir(scored.sparkSession)
     ranged = grouped.repartitionByRange(n, *[F.col(c) for c in by], F.col(score_col)) \
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_part", F.spark_partition_id()).checkpoint()
     part_neg = ranged.groupBy(*by, "_part").agg(F.sum("_neg").alias("_part_neg"))
     offsets = part_neg.withColumn(
         "_offset", F.coalesce(F.sum("_part_neg").over(

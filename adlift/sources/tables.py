@@ -20,3 +20,10 @@ def table_append(df: DataFrame, path: str) -> None:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def sql_scan(spark: SparkSession, query: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run Spark SQL over the given tables, registered as temporary views by name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
