@@ -181,3 +181,27 @@ def approx_campaign_reach(fact_with_campaign: DataFrame, relative_sd: float = 0.
     return rows.groupBy("campaign_id").agg(
         F.greatest(F.approx_count_distinct("customer_sk", relative_sd), F.lit(1)).cast("long").alias("approx_customers"),
         F.count(F.lit(1)).alias("purchases"))
+
+
+def campaign_daily_roas(fact: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+    """Last-touch revenue per campaign and day, with running revenue and ROAS.
+
+    One row per campaign and day with exposed purchases credited to it.
+    Fact rows are reduced to (campaign, day) first; the running sums are
+    windows per campaign over at most one row per calendar day.
+    ``cumulative_roas`` is round-even(cumulative revenue / budget, 4), NULL
+    for a zero budget.
+    """
+    daily = (fact.filter(F.col("ad_exposed") & F.col("campaign_sk").isNotNull())
+             .groupBy("campaign_sk", "date_sk")
+             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_amount").alias("_revenue")))
+    joined = daily.join(dim_campaign.select("campaign_sk", "campaign_id", "budget_usd"), "campaign_sk", "inner")
+    upto = Window.partitionBy("campaign_id").orderBy("date_sk").rowsBetween(Window.unboundedPreceding, 0)
+    revenue = F.coalesce(F.col("_revenue"), F.lit(0))
+    running = F.sum(revenue).over(upto)
+    budget = F.col("budget_usd").cast("double")
+    return joined.select(
+        "campaign_id", date_from_key("date_sk").alias("day"), "purchases",
+        revenue.cast("double").alias("revenue"),
+        running.cast("double").alias("cumulative_revenue"),
+        round_even(F.when(budget != 0, running.cast("double") / budget), 4).alias("cumulative_roas"))

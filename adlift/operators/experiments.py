@@ -228,6 +228,33 @@ def lift_by_channel(fact: DataFrame, dim_campaign: DataFrame, baseline: str = "o
     ).orderBy(F.col("lift_vs_organic_pct").desc_nulls_last(), F.col("channel"))
 
 
+def exposure_lift_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Exposed against organic order value per product category.
+
+    Categories are taken as delivered (no case folding); purchases of an
+    unknown product fall under a NULL category. Fact rows are first reduced
+    to one row per (product, arm), so the product join never sees fact-sized
+    input. ``lift_pct`` is round-even((exposed - organic) / organic x 100, 2),
+    NULL when either arm is missing or the organic mean is 0.
+    """
+    per_product = fact.groupBy("product_sk", "ad_exposed").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("total_amount").alias("_sum"),
+        F.count("total_amount").alias("_n"))
+    labelled = per_product.join(dim_product.select("product_sk", "category"), "product_sk", "left")
+    exposed = F.col("ad_exposed")
+    stats = labelled.groupBy("category").agg(
+        F.sum(F.when(exposed, F.col("_rows")).otherwise(0)).cast("long").alias("exposed_purchases"),
+        F.sum(F.when(~exposed, F.col("_rows")).otherwise(0)).cast("long").alias("organic_purchases"),
+        F.sum(F.when(exposed, F.col("_sum"))).alias("_se"), F.sum(F.when(exposed, F.col("_n"))).alias("_ne"),
+        F.sum(F.when(~exposed, F.col("_sum"))).alias("_so"), F.sum(F.when(~exposed, F.col("_n"))).alias("_no"))
+    e = F.when(F.col("_ne") > 0, F.col("_se").cast("double") / F.col("_ne"))
+    o = F.when(F.col("_no") > 0, F.col("_so").cast("double") / F.col("_no"))
+    return stats.select(
+        "category", "exposed_purchases", "organic_purchases",
+        e.alias("exposed_avg_order_value"), o.alias("organic_avg_order_value"),
+        round_even(relative_lift(e, o), 2).alias("lift_pct"))
+
+
 def ab_test_results(welch: DataFrame, chi_square: DataFrame, by_arm: DataFrame,
                     alpha: float = 0.05) -> DataFrame:
     """Two-row report: the t-test on order value, then the chi-square test on frequency.

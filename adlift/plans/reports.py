@@ -30,7 +30,7 @@ from adlift.streaming import purchases as stream
 
 
 def _star(spark: SparkSession, data_dir: str) -> StarSchema:
-    return StarSchema.from_dir(spark, data_dir, materialize=True)
+    return StarSchema.from_dir(spark, data_dir)
 
 
 def _frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +174,12 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.approx_campaign_reach(_star(spark, data_dir).fact_with_campaign)
 
 
+def campaign_daily_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and running last-touch revenue and ROAS per campaign."""
+    star = _star(spark, data_dir)
+    return attr.campaign_daily_roas(star.facts_with("campaign_sk"), star.dim_campaign)
+
+
 def attribution_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, write the attribution report and show the top five per model."""
     star_dir = run_folder(spark, "star")
@@ -234,6 +240,12 @@ def lift_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_report(spark, path, report.schema)
 
 
+def exposure_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed against organic order value per product category."""
+    star = _star(spark, data_dir)
+    return exp.exposure_lift_by_category(star.facts_with("product_sk"), star.dim_product)
+
+
 def _ab_test_results(star) -> DataFrame:
     facts = star.facts_with("customer_sk")
     shared_dir(star.spark)

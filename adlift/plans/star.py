@@ -34,8 +34,9 @@ class StarSchema:
         return cls(spark, RawTables.read(spark, data_dir), start, end, materialize)
 
     def _built(self, dim: warehouse.Dimension) -> warehouse.Dimension:
-        """With ``materialize``, write each dimension once to the checkpoint
-        folder, so every later use reads it instead of rebuilding it."""
+        """With ``materialize``, write each finished dimension once to the
+        checkpoint folder, so later uses read it instead of re-deriving it.
+        (Its key numbering is already checkpointed by the dense ranking.)"""
         if not self.materialize:
             return dim
         shared_dir(self.spark)
