@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from adlift import schemas
 from adlift.operators import attribution, experiments, modeling, quality, warehouse
 from adlift.plans.star import StarSchema, StoredStar
-from adlift.sources.csv_io import csv_sink
+from adlift.sources.csv_io import csv_scan, csv_sink
 from adlift.sources.raw import RawTables, table_path
 from adlift.sources.tables import write_table
 
@@ -109,7 +109,6 @@ def star_spark(star) -> SparkSession:
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written report back with its declared column types."""
-    from adlift.sources.csv_io import csv_scan
     return csv_scan(spark, path, schema)
 
 
