@@ -199,13 +199,13 @@ def chi_square_test(contingency: DataFrame, yates: bool = True) -> DataFrame:
         .select("statistic", "p_value", "dof", "n")
 
 
-def lift_by_channel(fact: DataFrame, dim_campaign: DataFrame, baseline: str = "organic") -> DataFrame:
-    """Purchases, revenue and mean order value per ad channel, with lift over organic.
+def channel_stats(fact: DataFrame, dim_campaign: DataFrame, baseline: str = "organic") -> DataFrame:
+    """Purchases, revenue (0 when none) and mean order value per ad channel.
 
-    A purchase's channel is its campaign's ad channel, or 'organic' when that
-    is NULL (no campaign, an unknown one, or one without a channel). Fact
-    rows are aggregated per campaign key first; the lift baseline is a single
-    broadcast row.
+    A purchase's channel is its campaign's ad channel, or ``baseline`` when
+    that is NULL (no campaign, an unknown one, or one without a channel).
+    Fact rows are aggregated per campaign key first, so only one row per
+    campaign meets the campaign dimension.
     """
     per_key = fact.groupBy("campaign_sk").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("total_amount").alias("_sum"),
@@ -216,10 +216,20 @@ def lift_by_channel(fact: DataFrame, dim_campaign: DataFrame, baseline: str = "o
     stats = labelled.groupBy("channel").agg(
         F.sum("_rows").cast("long").alias("txn_count"), F.sum("_sum").alias("_sum"),
         F.sum("_n").alias("_n"))
-    stats = stats.select(
+    return stats.select(
         "channel", "txn_count",
         F.coalesce(F.col("_sum"), F.lit(0)).cast("double").alias("total_revenue"),
         F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n")).alias("avg_aov"))
+
+
+def lift_by_channel(fact: DataFrame, dim_campaign: DataFrame, baseline: str = "organic") -> DataFrame:
+    """:func:`channel_stats` with each channel's order-value lift over organic.
+
+    ``lift_vs_organic_pct`` is rounded half-even to 2 places; the organic row
+    has 0, and every lift is NULL without an organic row. The baseline is a
+    single broadcast row. Rows are ordered by lift, highest first.
+    """
+    stats = channel_stats(fact, dim_campaign, baseline)
     base = stats.filter(F.col("channel") == baseline).select(F.col("avg_aov").alias("_base"))
     lifted = stats.join(F.broadcast(base), F.lit(True), "left")
     return lifted.select(

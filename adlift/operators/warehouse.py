@@ -32,10 +32,15 @@ def conform_purchases(purchases: DataFrame) -> DataFrame:
                   .select(schemas.PURCHASES.column_names)
 
 
+def surrogate_keys(df: DataFrame, natural_key: str, sk_name: str) -> DataFrame:
+    """Dense keys 1..n in ascending order of a unique natural key."""
+    return dense_sequence(df, [natural_key], sk_name)
+
+
 def transaction_keys(purchases: DataFrame) -> DataFrame:
     """Dense 1..n surrogate key per distinct transaction_id, in id order."""
     ids = purchases.select("transaction_id").distinct()
-    return dense_sequence(ids, ["transaction_id"], "transaction_sk").select("transaction_id", "transaction_sk")
+    return surrogate_keys(ids, "transaction_id", "transaction_sk").select("transaction_id", "transaction_sk")
 
 
 def _decimal_breach(col: Column, precision: int, scale: int) -> Column:
@@ -89,7 +94,7 @@ def build_dimension(raw: DataFrame, spec: schemas.TableSpec) -> Dimension:
     conflicts = (candidates.join(conflicting, spec.key, "left_semi")
                  .withColumn("reason", F.lit("conflicting_duplicate")))
     quarantine = tagged.filter(F.col("reason").isNotNull()).unionByName(conflicts)
-    table = dense_sequence(kept, [spec.key], spec.surrogate).select(spec.surrogate, *cols)
+    table = surrogate_keys(kept, spec.key, spec.surrogate).select(spec.surrogate, *cols)
     return Dimension(table=table, quarantine=quarantine)
 
 
@@ -169,7 +174,7 @@ def build_fact(current: DataFrame, dim_customer: DataFrame, dim_product: DataFra
     kept, rejected = dated_purchases(current, start, end)
     keyed = resolve_keys(kept, {"customer_sk": dim_customer, "product_sk": dim_product,
                                 "campaign_sk": dim_campaign})
-    table = dense_sequence(keyed, ["transaction_id"], "transaction_sk").select(schemas.FACT_COLUMNS)
+    table = surrogate_keys(keyed, "transaction_id", "transaction_sk").select(schemas.FACT_COLUMNS)
     return Fact(table=table, rows=keyed, quarantine=rejected)
 
 
