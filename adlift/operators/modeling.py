@@ -110,6 +110,17 @@ def assemble(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
 
 
+def canonical_layout(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Hash-partition on the key and sort within partitions.
+
+    Tree boosting samples split candidates per partition, so its fit depends
+    on how rows are laid out. With this layout the same rows always give the
+    same partitions in the same order, and so the same model.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, key).sortWithinPartitions(key)
+
+
 def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegressionModel:
     """L2-penalised logistic regression on unscaled features.
 
@@ -313,7 +324,7 @@ class ExposureModels:
     def fit(cls, features: DataFrame, seed: int = 42, boosted: bool = True, logistic: bool = True) -> "ExposureModels":
         split = stratified_split(features, seed=seed)
         rows = features.join(split.select("transaction_id", "split"), "transaction_id")
-        train = rows.filter(F.col("split") == "train").drop("split").persist()
+        train = canonical_layout(rows.filter(F.col("split") == "train").drop("split")).persist()
         try:
             lr = fit_logistic(train) if logistic else None
             gb = fit_boosted(train, seed=seed) if boosted else None

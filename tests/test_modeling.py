@@ -101,3 +101,12 @@ def test_feature_auc_screen_reverses(spark):
         feats.withColumn("age", -F.col("age"))).collect()}
     assert list(auc) == FEATURES
     assert flipped["age"] == pytest.approx(1 - auc["age"])
+
+
+def test_boosted_fit_ignores_input_layout(spark):
+    feats = _features(spark, n=1200)
+    a = mdl.fit_boosted(mdl.canonical_layout(feats.repartition(1)), trees=5)
+    b = mdl.fit_boosted(mdl.canonical_layout(feats.repartition(6)), trees=5)
+    pa = [r.gb_pred_prob for r in mdl.score(feats, boosted=a).orderBy("transaction_id").collect()]
+    pb = [r.gb_pred_prob for r in mdl.score(feats, boosted=b).orderBy("transaction_id").collect()]
+    assert pa == pb
