@@ -285,9 +285,16 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 _MODEL_CACHE: dict[tuple, mdl.ExposureModels] = {}
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling join, checkpointed: the label codes and the features both read it."""
     star = _star(spark, data_dir)
-    joined = wh.model_star_join(star.facts_with("customer_sk", "product_sk"), star.dim_customer, star.dim_date, star.dim_product)
+    shared_dir(spark)
+    return wh.model_star_join(star.facts_with("customer_sk", "product_sk"), star.dim_customer,
+                              star.dim_date, star.dim_product).checkpoint()
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = _star_join(spark, data_dir)
     return mdl.exposure_features(joined, mdl.label_encoding(joined))
 
 

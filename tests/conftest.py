@@ -1,3 +1,4 @@
+import importlib
 import os
 import sys
 from pathlib import Path
@@ -5,8 +6,7 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from adlift.session import build_session  # noqa: E402
+build_session = importlib.import_module("adlift.session").build_session
 
 
 def _data_root() -> str:

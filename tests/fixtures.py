@@ -1,4 +1,7 @@
-"""Small raw extracts built in the tests, written as Parquet folders."""
+"""Small raw extracts built in the tests, written as Parquet folders.
+
+Every name, id, price and date here is made up for the tests.
+"""
 
 from __future__ import annotations
 

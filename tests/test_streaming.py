@@ -4,7 +4,6 @@ import datetime as dt
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from adlift import schemas
 from adlift.operators import attribution, experiments
@@ -20,7 +19,9 @@ UTC = dt.timezone.utc
 def _feed():
     """Deliveries with repeats, a correction that drops the campaign, an older
     version arriving after a newer one, a late row and one dated outside 2024."""
-    t = lambda d, h=6: dt.datetime(2024, 3, d, h, tzinfo=UTC)
+    def t(day, hour=6):
+        return dt.datetime(2024, 3, day, hour, tzinfo=UTC)
+
     return [
         [purchase("T00000000000001", "C000000001", 100, "CAM001", ingested=t(2)),
          purchase("T00000000000002", "C000000002", 50, None, ingested=t(2)),
