@@ -110,3 +110,18 @@ def test_boosted_fit_ignores_input_layout(spark):
     pa = [r.gb_pred_prob for r in mdl.score(feats, boosted=a).orderBy("transaction_id").collect()]
     pb = [r.gb_pred_prob for r in mdl.score(feats, boosted=b).orderBy("transaction_id").collect()]
     assert pa == pb
+
+
+def test_models_on_the_extracts(spark, data_root):
+    """Holdout AUC of the boosted model clears 0.60 on a realistic extract, and
+    the reported AUCs equal the exact AUC of the scores."""
+    from adlift.plans import reports
+
+    data_dir = f"{data_root}/sf0.01"
+    comparison = {r.model: r.auc for r in reports.model_comparison(spark, data_dir).collect()}
+    assert comparison["Gradient Boosting"] >= 0.60
+    scored = reports.exposure_boosted_fit(spark, data_dir)
+    exact = mdl.exact_auc(scored, "gb_pred_prob", "label").collect()[0].auc
+    assert round(exact, 4) == comparison["Gradient Boosting"]
+    importance = [r.feature for r in reports.feature_importance(spark, data_dir).collect()]
+    assert importance[0] in ("month", "day_of_week", "quarter")
