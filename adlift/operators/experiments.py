@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlift.functions.dates import date_from_key
 from adlift.functions.rounding import round_even
 from adlift.functions.stats import chi_square_upper_p, relative_lift, student_t_two_sided_p
 
@@ -265,6 +266,35 @@ def exposure_lift_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
         round_even(relative_lift(e, o), 2).alias("lift_pct"))
 
 
+def repeat_purchase_after_exposure(fact: DataFrame, end: str = "2024-12-31", horizon_days: int = 30) -> DataFrame:
+    """Share of purchase days followed by another purchase within ``horizon_days``.
+
+    Purchases are reduced to customer-days first (at most one row per
+    customer and calendar day), so the per-customer window that finds the
+    next purchase day is bounded by the calendar even for a customer with a
+    large share of all purchases. A customer-day counts for the exposed arm
+    when it has an exposed purchase and for the organic arm when it has an
+    organic one. Days later than ``end`` minus the horizon are left out,
+    since their follow-up window is not fully observed. Descriptive only.
+    """
+    days = (fact.filter(F.col("customer_sk").isNotNull())
+            .select("customer_sk", date_from_key("date_sk").alias("day"), "ad_exposed")
+            .groupBy("customer_sk", "day")
+            .agg(F.max(F.col("ad_exposed").cast("int")).alias("_exposed"),
+                 F.max((~F.col("ad_exposed")).cast("int")).alias("_organic")))
+    following = F.lead("day").over(Window.partitionBy("customer_sk").orderBy("day"))
+    flagged = days.withColumn("_repeat", F.coalesce(F.datediff(following, F.col("day")) <= horizon_days,
+                                                     F.lit(False)))
+    observed = flagged.filter(F.col("day") <= F.date_sub(F.lit(end).cast("date"), horizon_days))
+    arms = observed.select(F.explode(F.array(
+        F.struct(F.lit(True).alias("ad_exposed"), (F.col("_exposed") == 1).alias("_in"), F.col("_repeat").alias("_r")),
+        F.struct(F.lit(False).alias("ad_exposed"), (F.col("_organic") == 1).alias("_in"), F.col("_repeat").alias("_r"))
+    )).alias("_a")).select("_a.*").filter(F.col("_in"))
+    counted = arms.groupBy("ad_exposed").agg(F.count(F.lit(1)).alias("purchase_days"),
+                                             F.count_if(F.col("_r")).alias("repeat_days"))
+    return counted.withColumn("repeat_share", F.col("repeat_days") / F.col("purchase_days"))
+
+
 def ab_test_results(welch: DataFrame, chi_square: DataFrame, by_arm: DataFrame,
                     alpha: float = 0.05) -> DataFrame:
     """Two-row report: the t-test on order value, then the chi-square test on frequency.

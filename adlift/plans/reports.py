@@ -246,6 +246,12 @@ def exposure_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.exposure_lift_by_category(star.facts_with("product_sk"), star.dim_product)
 
 
+def repeat_purchase_after_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of exposed and of organic purchase days followed by another purchase within 30 days."""
+    star = _star(spark, data_dir)
+    return exp.repeat_purchase_after_exposure(star.facts_with("customer_sk"), star.end)
+
+
 def _ab_test_results(star) -> DataFrame:
     facts = star.facts_with("customer_sk")
     shared_dir(star.spark)
