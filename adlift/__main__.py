@@ -1,7 +1,7 @@
 """Command line: run the daily measurement job or one report query.
 
-    spark-submit --py-files adlift.zip -m adlift daily --raw /data/extracts --out /data/run
-    python -m adlift query last_touch_attribution --raw /data/extracts --out /data/ltv --format csv
+    spark-submit --py-files adlift.zip adlift/__main__.py daily --raw /data/extracts --out /data/run
+    python -m adlift query last_touch_attribution --raw /data/extracts --out /data/lt --format csv
 
 The session comes from ``spark-submit`` (master, resources, and
 ``spark.checkpoint.dir``, which must name shared storage on a cluster).

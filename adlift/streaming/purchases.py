@@ -130,6 +130,27 @@ class PurchaseVersionLog:
         current = self.current_versions().filter(F.col("_in_range"))
         return current.join(keys, "transaction_id", "left").select(schemas.FACT_COLUMNS)
 
+    def compacted(self, root: str) -> "PurchaseVersionLog":
+        """A copy of this log under ``root`` holding only current versions.
+
+        Reading the fact view costs a pass over every stored version; a
+        compacted copy keeps one version per transaction (tagged with the
+        last batch id seen, so later batches keep their order) and all keys
+        unchanged. Point the stream's handler at the copy when restarting;
+        the old folder is left in place for its owner to remove.
+        """
+        current = self.current_versions()
+        last = current.agg(F.max("batch_id").alias("b")).collect()[0].b
+        current.withColumn("batch_id", F.lit(last)).write.mode("overwrite").partitionBy("batch_id") \
+            .parquet(f"{root}/versions")
+        _read_batches(self.spark, self.keys_path).write.mode("overwrite").partitionBy("batch_id") \
+            .parquet(f"{root}/keys")
+        outside = _read_batches(self.spark, self.quarantine_path)
+        if outside is not None:
+            outside.write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/quarantine")
+        return PurchaseVersionLog(self.spark, root, self.dim_customer, self.dim_product, self.dim_campaign,
+                                  self.start, self.end)
+
     def quarantine(self) -> DataFrame:
         """Current versions dated outside the date range."""
         return self.current_versions().filter(~F.col("_in_range")).select(

@@ -128,3 +128,18 @@ def test_lateness_counts(spark, setup):
     out = stream.daily_purchases_with_lateness(source, stream.LatenessLog(spark, str(tmp / "pairs")), str(tmp / "ck"))
     got = {r.purchase_day: (r.on_time, r.late_only) for r in out.collect()}
     assert got == {dt.date(2024, 3, 1): (3, 0), dt.date(2023, 12, 30): (0, 1), dt.date(2024, 1, 2): (0, 1)}
+
+
+def test_compacted_log_keeps_the_fact_and_accepts_later_batches(spark, setup):
+    star, feed_dir, tmp = setup
+    files = _files(feed_dir)
+    log = _log(spark, star, tmp / "log")
+    log.apply_batch(spark.read.parquet(files[0]), 0)
+    log.apply_batch(spark.read.parquet(files[1]), 1)
+    before = sorted(tuple(r) for r in log.fact().collect())
+    small = log.compacted(str(tmp / "compact"))
+    assert sorted(tuple(r) for r in small.fact().collect()) == before
+    assert spark.read.parquet(small.versions_path).count() == spark.read.parquet(small.versions_path) \
+        .select("transaction_id").distinct().count()
+    small.apply_batch(spark.read.parquet(files[2]), 2)
+    assert _without_key(small.fact()) == _without_key(star.fact)
