@@ -24,23 +24,23 @@ from adlift.session import shared_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def dense_sequence(df: DataFrame, order_by: list[str | Column], name: str,
                    num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1 + the number of rows that sort before each row.
 
     The ordering columns must give a total order (no two rows equal on all
-    of them), as a natural key does.
+    of them), as a natural key does. Without ``num_partitions`` the range
+    shuffle starts from the session's shuffle partition count and adaptive
+    execution coalesces neighbouring ranges to its advisory size, so the
+    partition count follows the data; coalescing keeps ranges in order.
     """
-    n = _partitions(df, num_partitions)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     shared_dir(df.sparkSession)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *cols)
+    else:
+        ranged = df.repartitionByRange(*cols)
+    ranged = ranged.sortWithinPartitions(*cols)
     numbered = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = (numbered
               .withColumn("_part", F.shiftright(F.col("_mid"), _POSITION_BITS))

@@ -201,9 +201,8 @@ def exact_auc(scored: DataFrame, score_col: str, label_col: str = "label",
     grouped = scored.groupBy(*by, score_col).agg(
         F.sum(F.when(F.col(label_col) == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(label_col) == 1, 0).otherwise(1)).alias("_neg"))
-    n = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     shared_dir(scored.sparkSession)
-    ranged = grouped.repartitionByRange(n, *[F.col(c) for c in by], F.col(score_col)) \
+    ranged = grouped.repartitionByRange(*[F.col(c) for c in by], F.col(score_col)) \
         .withColumn("_part", F.spark_partition_id()).checkpoint()
     part_neg = ranged.groupBy(*by, "_part").agg(F.sum("_neg").alias("_part_neg"))
     offsets = part_neg.withColumn(

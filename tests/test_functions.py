@@ -76,3 +76,16 @@ def test_dense_sequence_is_dense_and_ordered(spark, partitions):
     rows = dense_sequence(df, ["k"], "sk", num_partitions=5).collect()
     got = sorted((r.k, r.sk) for r in rows)
     assert got == [(k, i + 1) for i, k in enumerate(sorted(ids))]
+
+
+def test_dense_sequence_with_coalesced_ranges(spark):
+    """Many small range partitions, coalesced by adaptive execution, still number densely."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        ids = [f"K{(i * 7919) % 5000:05d}" for i in range(5000)]
+        df = spark.createDataFrame([(k,) for k in ids], "k string").repartition(7)
+        got = sorted((r.k, r.sk) for r in dense_sequence(df, ["k"], "sk").collect())
+        assert got == [(k, i + 1) for i, k in enumerate(sorted(ids))]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
