@@ -18,6 +18,26 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes``.
+
+    The initial shuffle partition count gives about ``target_partition_bytes``
+    per partition before adaptive execution coalesces small neighbours; scan
+    splits are twice that; a partition counts as skewed at five times the
+    median and at least four target sizes, and is then split by the skew-join
+    rule. For 100 TB this starts from about 400,000 shuffle partitions.
+    """
+    partitions = max(8, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "adlift",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a SparkSession with the settings the jobs assume.

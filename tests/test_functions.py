@@ -89,3 +89,13 @@ def test_dense_sequence_with_coalesced_ranges(spark):
         assert got == [(k, i + 1) for i, k in enumerate(sorted(ids))]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_sizing_conf_scales_with_input():
+    from adlift.session import sizing_conf
+
+    small = sizing_conf(10 << 20)
+    large = sizing_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 4096
+    assert int(large["spark.sql.files.maxPartitionBytes"]) == 512 << 20
