@@ -157,6 +157,7 @@ def logistic_coefficients(spark, model: LogisticRegressionModel) -> DataFrame:
 
 
 def positive_probability(prediction_column: str = "probability") -> Column:
+    """Probability of class 1 from an MLlib probability vector."""
     return vector_to_array(F.col(prediction_column))[1]
 
 
@@ -321,6 +322,11 @@ class ExposureModels:
 
     @classmethod
     def fit(cls, features: DataFrame, seed: int = 42, boosted: bool = True, logistic: bool = True) -> "ExposureModels":
+        """Split the rows, then fit each model once on the training part.
+
+        The training rows are laid out canonically and persisted while the
+        models iterate over them.
+        """
         split = stratified_split(features, seed=seed)
         rows = features.join(split.select("transaction_id", "split"), "transaction_id")
         train = canonical_layout(rows.filter(F.col("split") == "train").drop("split")).persist()
@@ -332,11 +338,14 @@ class ExposureModels:
         return cls(features=features, split=split, logistic=lr, boosted=gb)
 
     def test_rows(self) -> DataFrame:
+        """Feature rows of the holdout part."""
         return self.features.join(self.split.filter(F.col("split") == "test").select("transaction_id"),
                                   "transaction_id")
 
     def scored_test(self) -> DataFrame:
+        """Holdout rows with both models' probabilities and classes."""
         return score(self.test_rows(), self.logistic, self.boosted)
 
     def scored_all(self) -> DataFrame:
+        """Every feature row with both models' probabilities and classes."""
         return score(self.features, self.logistic, self.boosted)

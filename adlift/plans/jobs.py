@@ -49,7 +49,7 @@ def attribution_report_job(star, report_dir: str, show: bool = True) -> DataFram
     results = attribution.attribution_results(last, linear)
     path = f"{report_dir}/attribution_results"
     csv_sink(results, path, single_file=True)
-    written = read_report(star_spark(star), path, results.schema)
+    written = read_report(star.spark, path, results.schema)
     if show:
         attribution.top_campaign_display(attribution.top_campaigns(written)).show(truncate=False)
     return written
@@ -66,11 +66,13 @@ def ab_test_report_job(star, report_dir: str, alpha: float = 0.05) -> DataFrame:
                                          experiments.frequency_by_arm(freq), alpha)
     path = f"{report_dir}/ab_test_results"
     csv_sink(report, path, single_file=True)
-    return read_report(star_spark(star), path, report.schema)
+    return read_report(star.spark, path, report.schema)
 
 
 @dataclass
 class ModelReports:
+    """What the model job hands back: holdout AUCs, the per-class report and the test size."""
+
     comparison: DataFrame
     classification: DataFrame
     test_rows: int
@@ -78,7 +80,7 @@ class ModelReports:
 
 def exposure_model_job(star, report_dir: str, seed: int = 42) -> ModelReports:
     """Fit both exposure models once, score the holdout and write the reports."""
-    spark = star_spark(star)
+    spark = star.spark
     joined = warehouse.model_star_join(star.facts, star.dim_customer, star.dim_date, star.dim_product)
     features = modeling.exposure_features(joined, modeling.label_encoding(joined))
     models = modeling.ExposureModels.fit(features, seed=seed)
@@ -103,10 +105,6 @@ def _stash(df: DataFrame, path: str) -> str:
     return path
 
 
-def star_spark(star) -> SparkSession:
-    return star.spark
-
-
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written report back with its declared column types."""
     return csv_scan(spark, path, schema)

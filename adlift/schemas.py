@@ -34,6 +34,9 @@ def spark_type(name: str) -> T.DataType:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A raw extract: its natural key, typed columns in file order, string
+    length limits, decimal precisions and the surrogate key it receives."""
+
     name: str
     key: str
     columns: tuple[tuple[str, str], ...]

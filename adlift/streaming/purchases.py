@@ -194,6 +194,7 @@ class LatenessLog:
     allowed_days: int = 7
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store whether each (day, transaction) pair of the batch had an on-time delivery."""
         day = F.to_date("transaction_date")
         deadline = (F.unix_date(day).cast("long") + F.lit(self.allowed_days + 1)) * F.lit(86_400_000_000)
         on_time = F.unix_micros("ingested_at") < deadline
@@ -203,6 +204,7 @@ class LatenessLog:
         _write_batch(pairs, self.root)
 
     def daily_counts(self) -> DataFrame:
+        """Per purchase day: ids with any on-time delivery, and ids only delivered late."""
         pairs = _read_batches(self.spark, self.root)
         merged = pairs.groupBy("purchase_day", "transaction_id").agg(F.max("on_time").alias("_on_time"))
         return merged.groupBy("purchase_day").agg(
