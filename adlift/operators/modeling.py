@@ -110,14 +110,16 @@ def assemble(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
 
 
-def canonical_layout(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+def canonical_layout(df: DataFrame, key: str = "transaction_id", rows_per_partition: int = 1_000_000) -> DataFrame:
     """Hash-partition on the key and sort within partitions.
 
     Tree boosting samples split candidates per partition, so its fit depends
     on how rows are laid out. With this layout the same rows always give the
-    same partitions in the same order, and so the same model.
+    same partitions in the same order, and so the same model. The partition
+    count follows the row count (about ``rows_per_partition`` rows each), not
+    a session setting, so it is the same wherever the rows come from.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = max(1, -(-df.count() // rows_per_partition))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
