@@ -125,3 +125,14 @@ def test_models_on_the_extracts(spark, data_root):
     assert round(exact, 4) == comparison["Gradient Boosting"]
     importance = [r.feature for r in reports.feature_importance(spark, data_dir).collect()]
     assert importance[0] in ("month", "day_of_week", "quarter")
+
+
+def test_scoring_ignores_partitioning(spark):
+    feats = _features(spark, n=800)
+    lr = mdl.fit_logistic(feats)
+    gb = mdl.fit_boosted(mdl.canonical_layout(feats), trees=5)
+    cols = ["transaction_id", "lr_pred_prob", "gb_pred_prob", "lr_predicted", "gb_predicted"]
+    one = sorted(map(tuple, mdl.score(feats.repartition(1), lr, gb).select(cols).collect()))
+    many = sorted(map(tuple, mdl.score(feats.repartition(5), lr, gb).select(cols).collect()))
+    assert one == many
+    assert all(0.0 <= r[1] <= 1.0 and 0.0 <= r[2] <= 1.0 for r in one)
