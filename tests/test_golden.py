@@ -76,3 +76,12 @@ def test_median_and_contingency(spark, gold):
     assert reports.median_frequency(spark, gold).collect()[0].median_txn_count == 2.5
     cells = {(r.ad_exposed, r.high_freq): r.pairs for r in reports.frequency_contingency(spark, gold).collect()}
     assert cells == {(False, False): 1, (False, True): 2, (True, False): 2, (True, True): 1}
+
+
+def test_top_campaign_display(spark, gold):
+    rows = {(r.attribution_model, r.rank): r for r in reports.top_campaign_display(spark, gold).collect()}
+    first = rows[("last_touch", 1)]
+    assert (first.name_label, first.channel, first.revenue_label, first.roas_label) == ("Beta", "social", "$230.00", "0.46")
+    third = rows[("last_touch", 3)]
+    assert (third.name_label, third.revenue_label, third.roas_label) == ("Gamma", "$130.00", "0.07")
+    assert rows[("linear_mta", 2)].revenue_label == "$80.00" and len(rows) == 6
