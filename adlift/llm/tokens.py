@@ -9,6 +9,7 @@ the record batch size: a slice holds one text or at most ``SLICE_BYTES``.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ LONG_WORD = 48
 
 _SOLID = np.ones(256, bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
+_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -72,9 +74,16 @@ class Words:
             out[i] = xxhash.xxh64_intdigest(self.data[self.start[i]:self.end[i]].tobytes())
         return mix(out)
 
-    def owner(self) -> np.ndarray:
-        """The text each word belongs to."""
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+    def bare(self) -> Words:
+        """The words without ASCII punctuation at either end; some may be empty."""
+        start, end = self.start.copy(), self.end.copy()
+        for edge, step in ((start, 1), (end, -1)):
+            live = np.arange(len(start))
+            while len(live):
+                live = live[start[live] < end[live]]
+                live = live[_PUNCTUATION[self.data[edge[live] - (step < 0)]]]
+                edge[live] += step
+        return Words(self.data, self.offset, start, end, self.first)
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
