@@ -5,17 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlift.llm.backoff_model import held_out_scores
+from adlift.llm.mixing import mix_sources
+from adlift.llm.near_duplicates import near_duplicate_groups
+from adlift.llm.near_vectors import near_vector_groups
 from adlift.llm.packing import packed_pieces
+from adlift.llm.quality_rules import judge_quality
 from adlift.llm.repeated_passages import passage_digest
+from adlift.llm.site_quality import held_out_quality
+from adlift.llm.toxicity import held_out_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that repeat earlier passages, per document, and a digest of the rest."""
-    return passage_digest(_table(spark, data_dir, "documents"))
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a weighted mix of the sources takes from every document."""
+    return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by its text, its host and its path."""
+    return held_out_quality(*(_table(spark, data_dir, name) for name in ("documents", "pages", "labels")))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +39,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_scores(_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with nearly equal word shingles."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embedding vectors with nearly equal directions."""
+    return near_vector_groups(_table(spark, data_dir, "embeddings"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in fixed-size token sequences."""
     return packed_pieces(_table(spark, data_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return held_out_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that repeat earlier passages, per document, and a digest of the rest."""
+    return passage_digest(_table(spark, data_dir, "documents"))
