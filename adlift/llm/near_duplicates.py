@@ -36,9 +36,10 @@ from adlift.session import shared_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 BANDS, ROWS = 64, 6
-SLOTS = BANDS * ROWS
-#: Differing sketch bits, of one per slot, above which a similarity of 0.75 is ruled out: 5.5 standard deviations.
-MOST_BITS = 84
+#: The bands take the first half of the slots; the whole sketch, at two bits a slot, screens candidates.
+SLOTS = 768
+#: Differing slots above which a similarity of 0.75 is ruled out: 4.5 standard deviations over the mean of 144.
+MOST_APART = 193
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _TURNS = np.arange(1, 2 * SLOTS + 1, dtype=np.uint64) * _STEP
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -95,8 +96,10 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], key: str, text: str) -> Iter
         table = similarity_sketches(shingles, first)
         band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(size), BANDS))
         for row in range(ROWS):
-            band = join_hashes(band, table[:, row::ROWS])
-        bits = np.packbits((mix(table) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            band = join_hashes(band, table[:, row:BANDS * ROWS:ROWS])
+        mixed = mix(table)
+        bits = np.concatenate([np.packbits((mixed >> np.uint64(i)).astype(np.uint8) & 1, axis=1) for i in (0, 1)],
+                              axis=1).view(np.int64)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
         other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ _STEP), dtype=np.uint64)])
         digest = np.stack([total[first[1:]] - total[first[:-1]], other[first[1:]] - other[first[:-1]]], axis=1)
@@ -109,10 +112,24 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch], key: str, text: str) -> Iter
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """Rule out pairs by their sizes and by the bits of their sketches."""
-    size_a, size_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SLOTS // 64)), F.lit(0))
-    return ((100 * F.least(size_a, size_b) >= 100 * SIMILARITY * F.greatest(size_a, size_b)) & (apart <= MOST_BITS))
+    """Rule out pairs by their sizes and by their sketches, slot by slot."""
+    size_a, size_b, words = F.col(f"{a}.n"), F.col(f"{b}.n"), SLOTS // 64
+
+    def differ(i: int) -> Column:
+        return F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
+
+    apart = sum((F.bit_count(differ(i).bitwiseOR(differ(i + words))) for i in range(words)), F.lit(0))
+    return (100 * F.least(size_a, size_b) >= 100 * SIMILARITY * F.greatest(size_a, size_b)) & (apart <= MOST_APART)
+
+
+def _short(band: Column) -> Column:
+    return band.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+
+
+def _first_shared_band(a: str, b: str) -> Column:
+    """The first band on which two documents agree, to count each pair once."""
+    same = F.zip_with(f"{a}.bands", f"{b}.bands", lambda x, y: x == y)
+    return F.get(F.col(f"{a}.bands"), F.array_position(same, True).cast("int") - 1)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,7 +165,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     crowded = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("hub")).where("size > 1")
     crowded = banded.join(crowded.select("band", "hub"), "band").checkpoint()
     involved = crowded.select("id").distinct().checkpoint()
-    known = (distinct.join(involved, "id").select("id", F.struct(F.col("n_shingles").alias("n"), "bits").alias("sketch"))
+    known = (distinct.join(involved, "id").select("id", F.struct(
+        F.col("n_shingles").alias("n"), "bits", F.transform("bands", _short).alias("bands")).alias("sketch"))
              .checkpoint())
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,22 +177,23 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     sets = docs.join(involved, "id").mapInArrow(sets_of, f"id {kind}, shingles array<long>").checkpoint()
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        one, two = (known.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-        likely = (pairs.distinct().join(one, "a").join(two, "b").where(_may_be_similar("sketch_a", "sketch_b")))
-        return _confirmed(likely.select("a", "b"), sets)
-
-    links = compare(crowded.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))).checkpoint()
+    one, two = (known.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    with_hub = crowded.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    likely = with_hub.join(one, "a").join(two, "b").where(_may_be_similar("sketch_a", "sketch_b"))
+    links = _confirmed(likely.select("a", "b"), sets).checkpoint()
     groups = connected_components(links)
     labelled = crowded.join(groups, crowded["id"] == groups["node"], "left").select(
         "band", "id", "hub", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     # Pairs with the hub are settled, so only buckets where others differ among themselves are left.
-    rest = labelled.where("id <> hub").join(split.where("least <> most").select("band"), "band")
-    other = rest.select("band", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    pairs = (rest.select("band", F.col("id").alias("a"), F.col("component").alias("of_a")).join(other, "band")
-             .where("of_a < of_b").select("a", "b"))
-    groups = connected_components(links.union(compare(pairs)))
+    # Their sketches are compared in the join itself: unlikely pairs never become rows.
+    rest = (labelled.where("id <> hub").join(split.where("least <> most").select("band"), "band")
+            .join(known, "id").select("band", "id", "component", "sketch"))
+    first, second = rest.toDF("band", "a", "of_a", "sketch_a"), rest.toDF("band_b", "b", "of_b", "sketch_b")
+    pairs = first.join(second, (F.col("band") == F.col("band_b")) & (F.col("of_a") < F.col("of_b"))
+                       & _may_be_similar("sketch_a", "sketch_b")
+                       & (_short(F.col("band")) == _first_shared_band("sketch_a", "sketch_b"))).select("a", "b").distinct()
+    groups = connected_components(links.union(_confirmed(pairs, sets)))
 
     named = distinct.select("digest_a", "digest_b", "n_shingles", F.col("id").alias("node")).join(groups, "node", "left")
     named = named.select("digest_a", "digest_b", "n_shingles", F.coalesce("component", "node").alias("component_id"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 LONG_WORD = 48
 
 _SOLID = np.ones(256, bool)
