@@ -28,8 +28,8 @@ from adlift.llm.tokens import slices
 
 CAPACITY = 4096
 END_ID = 1
-GROUP_BYTES = 128 << 20
-WORDS_KEPT = 600_000
+GROUP_BYTES = 64 << 20
+WORDS_KEPT = 250_000
 
 _LETTERS_THEN_REST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~]*)")
 

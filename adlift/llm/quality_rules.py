@@ -35,6 +35,7 @@ CUTOFFS = {
     "word_length": (15.0, 12.0, 10.0, 9.0, 8.0, 7.0),
 }
 FEWEST_WORDS, MOST_REPEATED = 50, 50
+BROADCAST_ROWS = 100_000
 
 
 def binomial_tail(successes: int, trials: int, chance: float) -> float:
@@ -97,6 +98,8 @@ def _verdicts(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFram
     columns = [c for c in measured.columns if c not in ("base_failed", "kept")]
     wide = cutoffs.groupBy(F.col("stratum").alias("_of")).agg(
         *(F.min(F.when(F.col("sign") == name, F.col("cutoff"))).alias(f"_most_{name}") for name in SIGNS))
+    # One row per stratum: small enough to send to the texts unless a stratum is nearly a document.
+    wide = F.broadcast(wide) if cutoffs.count() <= BROADCAST_ROWS else wide
     joined = _signs(measured.select(columns), stratum).join(wide, F.col("_stratum") == F.col("_of"), "left")
     breaks = F.lit(False)
     for name in SIGNS:
