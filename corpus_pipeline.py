@@ -20,6 +20,10 @@ from adlift.llm.repeated_passages import remove_repeated_passages
 from adlift.session import shared_dir
 
 
+#: Text per packing group. Pieces carry their token ids here, so groups are smaller than for lengths alone.
+GROUP_BYTES = 16 << 20
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules of their language."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -54,7 +58,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents and their places in full-length sequences."""
-    return pack_pieces(token_pieces(docs, default_tokenizer()), group_count(docs))
+    return pack_pieces(token_pieces(docs, default_tokenizer()), group_count(docs, group_bytes=GROUP_BYTES))
 
 
 STAGES = [
