@@ -7,10 +7,15 @@ the one-row test results only, never per fact row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
+_ERF = "org.apache.commons.math3.special.Erf"
+#: Degrees of freedom from which Student's t equals the normal distribution to nine places.
+_NORMAL_FROM = 1e9
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
@@ -21,7 +26,8 @@ def _call(cls: str, method: str, *args: Column) -> Column:
 def student_t_two_sided_p(t: Column, df: Column) -> Column:
     """Two-sided tail of Student's t: I_x(df/2, 1/2) at x = df / (df + t^2)."""
     x = df / (df + t * t)
-    return F.when(t.isNotNull() & df.isNotNull() & (df > 0),
+    return F.when(t.isNotNull() & (df > _NORMAL_FROM), _call(_ERF, "erfc", F.abs(t) / math.sqrt(2.0))).when(
+        t.isNotNull() & df.isNotNull() & (df > 0),
                   _call(_BETA, "regularizedBeta", x, df / 2.0, F.lit(0.5)))
 
 

@@ -187,7 +187,7 @@ def chi_square_test(contingency: DataFrame, yates: bool = True) -> DataFrame:
              .withColumn("_n", F.sum("pairs").over(whole))
              .withColumn("_rows", F.size(F.collect_set("ad_exposed").over(whole)))
              .withColumn("_cols", F.size(F.collect_set("high_freq").over(whole))))
-    expected = F.col("_row") * F.col("_col") / F.col("_n")
+    expected = F.col("_row").cast("double") * F.col("_col") / F.col("_n")
     dof = (F.col("_rows") - 1) * (F.col("_cols") - 1)
     diff = F.abs(F.col("pairs") - expected)
     corrected = F.greatest(diff - 0.5, F.lit(0.0)) if yates else diff

@@ -23,6 +23,11 @@ from adlift.functions.rounding import round_even
 from adlift.schemas import FEATURES
 from adlift.session import shared_dir
 
+#: Category codes beyond this number are joined by shuffling instead of a broadcast.
+BROADCAST_CODES = 100_000
+#: Training rows are dealt to at most this many partitions, which a driver can still schedule.
+MOST_PARTITIONS = 10_000
+
 ENCODED = {"loyalty_tier": "loyalty_tier_enc", "product_category": "product_category_enc"}
 
 
@@ -52,9 +57,14 @@ def exposure_features(star_join: DataFrame, encoding: DataFrame) -> DataFrame:
     """
     rows = star_join.filter(F.col("age").isNotNull() & F.col("email_opt_in").isNotNull()
                             & F.col("quantity").isNotNull() & F.col("base_price").isNotNull())
+    shared_dir(rows.sparkSession)
+    encoding = encoding.checkpoint()
+    small = encoding.count() <= BROADCAST_CODES
     for source, target in ENCODED.items():
         codes = encoding.filter(F.col("column_name") == source).select(
             F.col("value").alias(f"_{source}"), F.col("code").alias(target))
+        # A few codes go to the feature rows; shuffling those by category would put them in a few tasks.
+        codes = F.broadcast(codes) if small else codes
         rows = rows.withColumn(f"_{source}", F.coalesce(F.col(source).cast("string"), F.lit("None"))) \
                    .join(codes, f"_{source}", "left")
     return rows.select(
@@ -119,7 +129,7 @@ def canonical_layout(df: DataFrame, key: str = "transaction_id", rows_per_partit
     count follows the row count (about ``rows_per_partition`` rows each), not
     a session setting, so it is the same wherever the rows come from.
     """
-    n = max(1, -(-df.count() // rows_per_partition))
+    n = min(MOST_PARTITIONS, max(1, -(-df.count() // rows_per_partition)))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
@@ -219,7 +229,7 @@ def exact_auc(scored: DataFrame, score_col: str, label_col: str = "label",
     totals = cumulative.groupBy(*by).agg(F.sum(contrib).alias("_area"), F.sum("_pos").alias("_p"),
                                          F.sum("_neg").alias("_n"))
     return totals.select(*by, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                                     F.col("_area") / (F.col("_p") * F.col("_n"))).alias("auc"))
+                                     F.col("_area") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
 
 
 def feature_auc_screen(features: DataFrame) -> DataFrame:

@@ -54,7 +54,11 @@ def raw_input_gate(spark: SparkSession, paths: dict[str, str],
                 raise FileNotFoundError(name)
             seen = spark.read.parquet(path).limit(int(minimum)).count()
             status = "ok" if seen >= minimum else "too_few_rows"
-        except (AnalysisException, FileNotFoundError):
+        except FileNotFoundError:
+            status = "missing"
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             status = "missing"
         rows.append((name, int(minimum), status))
     return spark.createDataFrame(rows, GATE_SCHEMA)

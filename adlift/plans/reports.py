@@ -468,7 +468,7 @@ def _stream_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, stream.P
         dims[name] = spark.read.parquet(f"{root}/{name}")
     log = stream.PurchaseVersionLog(spark, f"{root}/fact", dims["dim_customer"], dims["dim_product"],
                                     dims["dim_campaign"], star.start, star.end)
-    source = stream.purchase_stream(spark, data_dir, glob="purchases.parquet")
+    source = stream.stored_purchase_stream(spark, data_dir)
     return source, log, f"{root}/checkpoint"
 
 
@@ -490,7 +490,7 @@ def streaming_last_touch_revenue(spark: SparkSession, data_dir: str) -> DataFram
 def daily_purchases_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late-only transactions per purchase day, from the stream."""
     root = run_folder(spark, "lateness")
-    source = stream.purchase_stream(spark, data_dir, glob="purchases.parquet")
+    source = stream.stored_purchase_stream(spark, data_dir)
     return stream.daily_purchases_with_lateness(source, stream.LatenessLog(spark, f"{root}/pairs"),
                                                 f"{root}/checkpoint")
 

@@ -9,7 +9,7 @@ types, so a file whose header order differs still loads correctly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,27 @@ _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
 
 
 def _as_text(df: DataFrame) -> DataFrame:
-    """Every column as its canonical text (a timestamp's fraction only when non-zero)."""
-    return df.select([F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields])
+    """Every column as its canonical text (a timestamp's fraction only when non-zero).
+
+    Instants are written in UTC whatever the session's zone, where an hour can
+    occur twice.
+    """
+    def text(field: T.StructField) -> Column:
+        column = F.col(field.name)
+        if isinstance(field.dataType, T.TimestampType):
+            seconds = F.unix_micros(column).cast("decimal(20,0)") / F.lit(1_000_000)
+            column = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+        return column.cast("string").alias(field.name)
+
+    return df.select([text(f) for f in df.schema.fields])
+
+
+def _typed(name: str, dtype: T.DataType | str) -> Column:
+    """A text column as its declared type; instants are in UTC."""
+    column = F.col(name)
+    if dtype == "timestamp" or isinstance(dtype, T.TimestampType):
+        column = F.concat(column, F.lit("Z"))
+    return column.cast(dtype).alias(name)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -51,7 +70,7 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec | T.StructType | No
     missing = [name for name, _ in fields if name not in text.columns]
     if missing:
         raise ValueError(f"CSV header at {path} lacks columns {missing}")
-    return text.select([F.col(name).cast(dtype).alias(name) for name, dtype in fields])
+    return text.select([_typed(name, dtype) for name, dtype in fields])
 
 
 def _blank_as_null(df: DataFrame) -> DataFrame:

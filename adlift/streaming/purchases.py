@@ -11,9 +11,9 @@ a failure overwrites only its own log partition, so a restart neither loses
 nor double-counts rows. Per-batch work is proportional to the batch, not to
 the table.
 
-Surrogate keys are assigned when a transaction is first seen: batch ``b``
-numbers its new ids densely after ``(b + 1) * 2^32``, so keys are unique,
-non-NULL and never change once given.
+Surrogate keys are assigned when a transaction is first seen: a batch numbers
+its new ids densely after the largest key of the batches before it, so keys
+are unique, non-NULL and never change once given, whatever a batch's size.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from adlift.functions.dates import date_key
 from adlift.functions.ranking import dense_sequence
 from adlift.operators import attribution, experiments
 
-_BATCH_KEY_SPAN = 1 << 32
+_NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def purchase_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -43,10 +43,20 @@ def purchase_stream(spark: SparkSession, path: str, glob: str | None = None,
     return reader.parquet(path)
 
 
+def stored_purchase_stream(spark: SparkSession, data_dir: str, name: str = "purchases.parquet") -> DataFrame:
+    """Stream the feed stored under ``data_dir``, be it one file or a folder of them."""
+    files = spark.read.parquet(f"{data_dir}/{name}").inputFiles()
+    if any(file.endswith(f"/{name}") for file in files):
+        return purchase_stream(spark, data_dir, glob=name)
+    return purchase_stream(spark, f"{data_dir}/{name}")
+
+
 def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NOTHING_STORED:
+            raise
         return None
     return df if before is None else df.filter(F.col("batch_id") < before)
 
@@ -91,11 +101,13 @@ class PurchaseVersionLog:
                                   F.lit(False))
             seen = _read_batches(self.spark, self.keys_path, before=batch_id)
             ids = rows.select("transaction_id")
+            last_key = 0
             if seen is not None:
+                last_key = seen.agg(F.max("transaction_sk")).first()[0] or 0
                 ids = ids.join(seen.select("transaction_id"), "transaction_id", "left_anti")
             fresh = dense_sequence(ids, ["transaction_id"], "_rank").select(
                 "transaction_id",
-                (F.lit((batch_id + 1) * _BATCH_KEY_SPAN) + F.col("_rank")).cast("long").alias("transaction_sk"),
+                (F.lit(last_key) + F.col("_rank")).cast("long").alias("transaction_sk"),
                 F.lit(batch_id).alias("batch_id"))
             _write_batch(fresh, self.keys_path)
 
