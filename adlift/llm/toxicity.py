@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from adlift.llm import logistic
 from adlift.llm.tokens import inside, join_hashes, slices, split_words
-from adlift.session import shared_dir
+from adlift.session import run_folder
 
 #: At most so many labelled texts are used, those with the smallest key hashes.
 LABELLED_TEXTS = 20_000
 DISCOUNT = 1.5
 PASSAGE = 2
+#: Bits of the labelled texts that a model learns from.
+PARTS = {"all": 15, "first": 3, "second": 12}
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,42 +73,52 @@ class ClassModels:
         return out
 
 
-def learn_models(contexts: DataFrame, discount: float = DISCOUNT) -> ClassModels:
-    """Models from distinct ``word``, ``pair`` (with the word before) and class flags."""
-    words = contexts.groupBy("word").agg(F.count_if("toxic").alias("a"), F.count_if("ordinary").alias("b"),
-                                         F.count(F.lit(1)).alias("both")).checkpoint()
-    kept_a, kept_b = (F.greatest(F.col(c) - discount, F.lit(0.0)) for c in "ab")
+def learn_models(words: DataFrame, part: str = "all", discount: float = DISCOUNT) -> ClassModels:
+    """Models from the continuation counts that ``_continuations`` gives for one part."""
+    a, b, both = (F.col(f"{part}_{name}") for name in ("toxic", "ordinary", "both"))
+    kept_a, kept_b = (F.greatest(c - discount, F.lit(0.0)) for c in (a, b))
     n_a, n_b, n, distinct, sum_a, sum_b = words.agg(
-        F.sum("a"), F.sum("b"), F.sum("both"), F.count(F.lit(1)), F.sum(kept_a), F.sum(kept_b)).first()
+        F.sum(a), F.sum(b), F.sum(both), F.count_if(both > 0), F.sum(kept_a), F.sum(kept_b)).first()
     if not n_a or not n_b:
         return ClassModels(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     free_a, free_b = 1 - sum_a / n_a, 1 - sum_b / n_b
-    shared = (F.col("both") + 0.5) / (n + 0.5 * (distinct + 1))
+    shared = (both + 0.5) / (n + 0.5 * (distinct + 1))
     ratio = F.log((kept_a / n_a + free_a * shared) / (kept_b / n_b + free_b * shared))
-    telling = words.where(F.greatest("a", "b") > discount).select("word", ratio.alias("ratio")).toArrow()
+    telling = words.where(F.greatest(a, b) > discount).select("word", ratio.alias("ratio")).toArrow()
     keys = telling["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return ClassModels(keys[order], telling["ratio"].to_numpy()[order], float(np.log(free_a / free_b)))
 
 
 def _contexts(labelled: DataFrame) -> DataFrame:
-    """Distinct word pairs of labelled texts, with the classes and halves they occur in."""
+    """Word pairs of labelled texts, once per batch, with the classes and halves they occur in.
+
+    ``seen`` has one bit per half and class: 1 and 2 for ordinary and toxic
+    texts of the first half, 4 and 8 for those of the second.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             word, first = _words(part.column("text"))
             before = np.concatenate([[0], word[:-1]]).astype(np.uint64)
             before[first[:-1][np.diff(first) > 0]] = 0
-            of = np.repeat(np.arange(len(part)), np.diff(first))
-            yield pa.RecordBatch.from_pydict({
-                "word": word.view(np.int64), "pair": join_hashes(before, word).view(np.int64),
-                "toxic": part.column("toxic").take(pa.array(of)), "half": part.column("half").take(pa.array(of))})
+            bit = np.repeat(part.column("seen").to_numpy(), np.diff(first))
+            pair, at, same = np.unique(join_hashes(before, word), return_index=True, return_inverse=True)
+            seen = np.zeros(len(pair), np.int32)
+            np.bitwise_or.at(seen, same, bit)
+            yield pa.RecordBatch.from_pydict({"word": word[at].view(np.int64), "pair": pair.view(np.int64), "seen": seen})
 
-    return labelled.select("text", "toxic", "half").mapInArrow(pairs, "word long, pair long, toxic boolean, half int")
+    return labelled.select("text", "seen").mapInArrow(pairs, "word long, pair long, seen int")
 
 
-def _distinct(contexts: DataFrame) -> DataFrame:
-    return contexts.groupBy("word", "pair").agg(F.max("toxic").alias("toxic"), F.max(~F.col("toxic")).alias("ordinary"))
+def _continuations(contexts: DataFrame) -> DataFrame:
+    """How many different words each word follows, by class: in all texts and in each half."""
+    counts = []
+    for part, bits in PARTS.items():
+        for name, of in (("toxic", 10), ("ordinary", 5), ("both", 15)):
+            counts.append(F.count_if(F.col("seen").bitwiseAND(F.lit(bits & of)) != 0).alias(f"{part}_{name}"))
+    return (contexts.groupBy("word", "pair").agg(F.bit_or("seen").alias("seen"))
+            .groupBy("word").agg(*counts))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: str, key: str = "doc_id", text: str = "text",
@@ -119,25 +131,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: str, key: str =
     Null and blank texts get the score of a text that says nothing either way.
     Without labels of both kinds every text has the share of toxic labels.
     """
-    shared_dir(docs.sparkSession)
     docs = docs.select(F.col(key).alias(key), F.col(text).alias("text"))
     known = (labels.where(F.col(label).isin(0, 1) & F.expr(training))
              .select(F.col(key).alias("_key"), (F.col(label) == 1).alias("toxic"))
              .orderBy(F.xxhash64("_key"), "_key").limit(labelled_texts))
     # The labels are bounded by labelled_texts, so they can go to every task.
-    labelled = (docs.join(F.broadcast(known), F.col(key) == F.col("_key"))
-                .select("text", "toxic", F.pmod(F.hash("_key", F.lit(7)), F.lit(2)).alias("half")).checkpoint())
-    contexts = _contexts(labelled).groupBy("word", "pair", "toxic", "half").agg(F.lit(1)).checkpoint()
-    seen, models = [], learn_models(_distinct(contexts))
-    for half in (0, 1):
-        partial = learn_models(_distinct(contexts.where(F.col("half") == half)))
+    half = F.pmod(F.hash("_key", F.lit(7)), F.lit(2))
+    stored = f"{run_folder(docs.sparkSession, 'labelled')}/texts"
+    (docs.join(F.broadcast(known), F.col(key) == F.col("_key"))
+     .select("text", "toxic", half.alias("half"))
+     .withColumn("seen", (F.col("toxic").cast("int") + 1) * F.when(F.col("half") == 0, 1).otherwise(4))
+     .write.option("compression", "zstd").parquet(stored))
+    labelled = docs.sparkSession.read.parquet(stored)
+    words = _continuations(_contexts(labelled)).checkpoint()
+    seen, models = [], learn_models(words)
+    for half, name in enumerate(("first", "second")):
+        partial = learn_models(words, name)
 
         def judge(batches: Iterator[pa.RecordBatch], partial: ClassModels = partial) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
                 found = partial.features(part.column("text"))
                 yield pa.RecordBatch.from_pydict({"whole": found[:, 0], "passage": found[:, 1], "toxic": part.column("toxic")})
 
-        seen.append(labelled.where(F.col("half") != half).mapInArrow(judge, "whole double, passage double, toxic boolean").toArrow())
+        seen.append(labelled.where(F.col("half") != half).select("text", "toxic")
+                    .mapInArrow(judge, "whole double, passage double, toxic boolean").toArrow())
     fitted = pa.concat_tables(seen)
     weights = logistic.fit(np.column_stack([fitted["whole"].to_numpy(), fitted["passage"].to_numpy()]),
                            fitted["toxic"].to_numpy().astype(float))
