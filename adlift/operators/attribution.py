@@ -21,6 +21,7 @@ REPORT_COLUMNS = [
     "campaign_id", "campaign_name", "channel", "target_category", "budget_usd",
     "attributed_transactions", "attributed_revenue", "avg_order_value", "roas", "attribution_model",
 ]
+LOYALTY_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
 
 
 def _complete_campaigns(dim_campaign: DataFrame) -> DataFrame:
@@ -32,16 +33,27 @@ def _complete_campaigns(dim_campaign: DataFrame) -> DataFrame:
     return attrs.filter(complete)
 
 
-def campaigns_per_customer(fact_with_campaign: DataFrame) -> DataFrame:
+def exposed_pairs(purchases: DataFrame, customer: str = "customer_sk", campaign: str = "campaign_sk") -> DataFrame:
+    """Exposed purchases per buyer and campaign: their number and order value.
+
+    NULL keys form pairs of their own. Both attribution models and the reach
+    of campaigns follow from these pairs, and a hot buyer is reduced to a few
+    of them before any shuffle.
+    """
+    return purchases.filter(F.col("ad_exposed")).groupBy(customer, campaign).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).alias("revenue"))
+
+
+def campaigns_per_customer(pairs: DataFrame) -> DataFrame:
     """Distinct campaigns that reached each exposed customer, over the whole period.
 
-    Counted exactly; purchases before and after each campaign count alike.
-    A customer whose exposed purchases all lack a known campaign gets 0.
-    The distinct count is planned as a two-level aggregation, so a hot
-    customer is reduced to its few campaigns before any shuffle.
+    Takes :func:`exposed_pairs`. Purchases before and after each campaign
+    count alike. A customer whose exposed purchases all lack a known campaign
+    gets 0.
     """
-    exposed = fact_with_campaign.filter(F.col("ad_exposed") & F.col("customer_sk").isNotNull())
-    return exposed.groupBy("customer_sk").agg(F.count_distinct("campaign_id").alias("num_campaigns"))
+    return (pairs.filter(F.col("customer_sk").isNotNull())
+            .groupBy("customer_sk").agg(F.count("campaign_sk").alias("num_campaigns")))
 
 
 def campaign_kpis(df: DataFrame, revenue: str = "attributed_revenue",
@@ -71,6 +83,10 @@ def last_touch_attribution(fact: DataFrame, dim_campaign: DataFrame) -> DataFram
                     .groupBy("campaign_sk")
                     .agg(F.count(F.lit(1)).alias("attributed_transactions"),
                          F.sum("total_amount").alias("_revenue")))
+    return _last_touch_report(per_campaign, dim_campaign)
+
+
+def _last_touch_report(per_campaign: DataFrame, dim_campaign: DataFrame) -> DataFrame:
     joined = per_campaign.join(_complete_campaigns(dim_campaign), "campaign_sk", "inner")
     credited = joined.select(
         *schemas.CAMPAIGN_ATTRIBUTES, "attributed_transactions",
@@ -93,14 +109,15 @@ def linear_attribution(fact: DataFrame, dim_campaign: DataFrame) -> DataFrame:
     also yields n without joining a per-customer table back onto fact rows;
     amounts are summed exactly per (campaign, n) before dividing.
     """
-    exposed = fact.filter(F.col("ad_exposed") & F.col("customer_sk").isNotNull())
-    pairs = exposed.groupBy("customer_sk", "campaign_sk").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).alias("_amount"))
-    with_n = pairs.withColumn("_n", F.count("campaign_sk").over(Window.partitionBy("customer_sk")))
+    return linear_from_pairs(exposed_pairs(fact), dim_campaign)
+
+
+def linear_from_pairs(pairs: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+    """:func:`linear_attribution` from :func:`exposed_pairs`."""
+    with_n = pairs.filter(F.col("customer_sk").isNotNull()).withColumn("_n", F.count("campaign_sk").over(Window.partitionBy("customer_sk")))
     by_n = (with_n.filter(F.col("campaign_sk").isNotNull())
             .groupBy("campaign_sk", "_n")
-            .agg(F.sum("_rows").alias("_rows"), F.sum("_amount").alias("_amount")))
+            .agg(F.sum("purchases").alias("_rows"), F.sum("revenue").alias("_amount")))
     credit = by_n.groupBy("campaign_sk").agg(
         F.sum(F.col("_rows") / F.col("_n")).alias("_txn"),
         F.sum(F.col("_amount").cast("double") / F.col("_n")).alias("_rev"))
@@ -119,6 +136,13 @@ def attribution_results(last_touch: DataFrame, linear: DataFrame) -> DataFrame:
     return sort_report(both, ["attribution_model", "attributed_revenue", "campaign_id"], [True, False, True])
 
 
+def attribution_from_pairs(pairs: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+    """The report of both models from :func:`exposed_pairs`."""
+    per_campaign = (pairs.filter(F.col("campaign_sk").isNotNull()).groupBy("campaign_sk")
+                    .agg(F.sum("purchases").alias("attributed_transactions"), F.sum("revenue").alias("_revenue")))
+    return attribution_results(_last_touch_report(per_campaign, dim_campaign), linear_from_pairs(pairs, dim_campaign))
+
+
 def top_campaigns(results: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` campaigns with the most attributed revenue under each model.
 
@@ -205,3 +229,61 @@ def campaign_daily_roas(fact: DataFrame, dim_campaign: DataFrame) -> DataFrame:
         revenue.cast("double").alias("revenue"),
         running.cast("double").alias("cumulative_revenue"),
         round_even(F.when(budget != 0, running.cast("double") / budget), 4).alias("cumulative_roas"))
+
+
+def audience_reach_by_tier(pairs: DataFrame, dim_customer: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+    """Exposed customers per campaign and loyalty tier, against the tier and the campaign.
+
+    Takes :func:`exposed_pairs`, which hold each customer once per campaign.
+    Tiers are compared without case and surrounding white space; any other
+    value, or none, is 'Unknown'. Every campaign has a row for each tier.
+    ``in_audience`` is NULL for audiences that tiers don't define.
+    """
+    spelled = F.initcap(F.regexp_replace("loyalty_tier", r"^\s+|\s+$", ""))
+    tier = F.when(spelled.isin(*LOYALTY_TIERS), spelled).otherwise(F.lit("Unknown"))
+    customers = dim_customer.select("customer_sk", tier.alias("loyalty_tier"))
+    sizes = customers.groupBy("loyalty_tier").agg(F.count(F.lit(1)).alias("_size"))
+    reached = (pairs.filter(F.col("campaign_sk").isNotNull()).select("customer_sk", "campaign_sk")
+               .join(customers, "customer_sk").groupBy("campaign_sk", "loyalty_tier").agg(F.count(F.lit(1)).alias("_reached")))
+    every = dim_campaign.select("campaign_sk", "campaign_id", "target_audience", F.explode(
+        F.array(*map(F.lit, (*LOYALTY_TIERS, "Unknown")))).alias("loyalty_tier"))
+    counted = (every.join(reached, ["campaign_sk", "loyalty_tier"], "left").join(sizes, "loyalty_tier", "left")
+               .withColumn("exposed_customers", F.coalesce("_reached", F.lit(0)).cast("long"))
+               .withColumn("tier_customers", F.coalesce("_size", F.lit(0)).cast("long"))
+               .withColumn("_all", F.sum("exposed_customers").over(Window.partitionBy("campaign_sk"))))
+    audience = F.col("target_audience")
+    return counted.select(
+        "campaign_id", "loyalty_tier", "target_audience",
+        F.when(audience == "all", True).when(audience == "loyalty_gold", F.col("loyalty_tier") == "Gold").alias("in_audience"),
+        "exposed_customers", "tier_customers",
+        (F.col("exposed_customers") / F.nullif("tier_customers", F.lit(0))).alias("reach_rate"),
+        (F.col("exposed_customers") / F.nullif("_all", F.lit(0))).alias("reach_share"))
+
+
+def campaign_profit(fact: DataFrame, dim_campaign: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What each campaign's budget bought: impressions, customers and gross profit.
+
+    A purchase's profit is its order value less the cost of its units, which is
+    the list price without the margin. Purchases that lack one of these values
+    are counted as unpriced and add no profit. Rows are summed per campaign and
+    customer first, which also gives the exact number of customers.
+    """
+    costs = dim_product.select("product_sk", (F.col("base_price") * (F.lit(1) - F.col("margin_pct"))).alias("_cost"))
+    exposed = fact.filter(F.col("ad_exposed") & F.col("campaign_sk").isNotNull()).join(costs, "product_sk", "left")
+    profit = F.col("total_amount") - F.col("quantity") * F.col("_cost")
+    totals = (exposed.groupBy("campaign_sk", "customer_sk")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.count(profit).alias("_priced"), F.sum(profit).alias("_profit"))
+              .groupBy("campaign_sk").agg(F.sum("_rows").alias("_rows"), F.sum("_priced").alias("_priced"),
+                                          F.sum("_profit").alias("_profit"), F.count("customer_sk").alias("_customers")))
+    budget = F.col("budget_usd").cast("double")
+    counted = (dim_campaign.join(totals, "campaign_sk", "left")
+               .withColumn("impressions", budget / F.nullif(F.col("cpm").cast("double"), F.lit(0.0)) * 1000)
+               .withColumn("purchases", F.coalesce("_rows", F.lit(0)).cast("long"))
+               .withColumn("reached_customers", F.coalesce("_customers", F.lit(0)).cast("long"))
+               .withColumn("gross_profit", F.coalesce("_profit", F.lit(0)).cast("decimal(26,4)")))
+    return counted.select(
+        "campaign_id", "budget_usd", "impressions", "purchases", "reached_customers",
+        (budget / F.nullif("reached_customers", F.lit(0))).alias("cost_per_customer"),
+        (F.col("purchases") / F.nullif("impressions", F.lit(0.0)) * 1000).alias("purchases_per_1000"),
+        (F.col("purchases") - F.coalesce("_priced", F.lit(0))).alias("unpriced_purchases"), "gross_profit",
+        (F.col("gross_profit") - F.col("budget_usd")).cast("decimal(26,4)").alias("net_profit"))

@@ -18,23 +18,6 @@ from adlift.functions.rounding import round_even
 from adlift.functions.stats import chi_square_upper_p, relative_lift, student_t_two_sided_p
 
 
-def exposure_filter(df: DataFrame, exposed: bool = True) -> DataFrame:
-    """The exposed (or the organic) rows."""
-    return df.filter(F.col("ad_exposed") == F.lit(exposed))
-
-
-def channel_or_organic(fact: DataFrame, dim_campaign: DataFrame, baseline: str = "organic") -> DataFrame:
-    """Label each purchase with its campaign's ad channel, or ``baseline`` when
-    that is NULL (no campaign, an unknown one, or one without a channel).
-
-    The purchase's own sales channel is replaced, not kept, since the two
-    meanings of "channel" must not mix.
-    """
-    channels = dim_campaign.select("campaign_sk", F.col("channel").alias("_ad_channel"))
-    return (fact.drop("channel").join(channels, "campaign_sk", "left")
-            .withColumn("channel", F.coalesce(F.col("_ad_channel"), F.lit(baseline))).drop("_ad_channel"))
-
-
 def high_frequency_flag(freq: DataFrame, median: DataFrame) -> DataFrame:
     """``high_freq = txn_count >= median``; a count equal to the median is high.
 
@@ -88,10 +71,10 @@ def exposure_overview(fact: DataFrame) -> DataFrame:
         mean("_so", "_no").alias("organic_avg_order_value"))
 
 
-def customer_frequency(fact: DataFrame) -> DataFrame:
+def customer_frequency(fact: DataFrame, customer: str = "customer_sk") -> DataFrame:
     """Purchases per (customer, arm); a customer in both arms has two rows."""
-    return (fact.filter(F.col("customer_sk").isNotNull())
-            .groupBy("customer_sk", "ad_exposed")
+    return (fact.filter(F.col(customer).isNotNull())
+            .groupBy(customer, "ad_exposed")
             .agg(F.count(F.lit(1)).alias("txn_count")))
 
 

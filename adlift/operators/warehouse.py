@@ -29,7 +29,7 @@ def conform_purchases(purchases: DataFrame) -> DataFrame:
     current = (purchases.withColumn("_version", F.row_number().over(latest))
                .filter(F.col("_version") == 1).drop("_version"))
     return current.withColumn("ad_exposed", F.coalesce(F.col("ad_exposed"), F.lit(False))) \
-                  .select(schemas.PURCHASES.column_names)
+                  .select(schemas.PURCHASES.typed_columns())
 
 
 def surrogate_keys(df: DataFrame, natural_key: str, sk_name: str) -> DataFrame:
@@ -85,7 +85,7 @@ def build_dimension(raw: DataFrame, spec: schemas.TableSpec) -> Dimension:
     """
     cols = spec.column_names
     tagged = raw.select(*cols).withColumn("reason", rejection_reason(spec))
-    candidates = tagged.filter(F.col("reason").isNull()).drop("reason")
+    candidates = tagged.filter(F.col("reason").isNull()).select(spec.typed_columns())
     row = F.struct(*[F.col(c) for c in cols])
     versions = candidates.groupBy(spec.key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     single = versions.filter(F.col("_lo").eqNullSafe(F.col("_hi")))
@@ -107,7 +107,7 @@ def date_dimension(spark: SparkSession, start: str | dt.date = "2024-01-01",
     return days.select([parts[c].alias(c) for c in schemas.DATE_COLUMNS])
 
 
-def _lookup(fact: DataFrame, dim: DataFrame, natural_key: str, surrogate: str) -> DataFrame:
+def look_up_key(fact: DataFrame, dim: DataFrame, natural_key: str, surrogate: str) -> DataFrame:
     """Left equi-join on the exact natural key, adding the surrogate key.
 
     The join is left to the planner: a small dimension is broadcast on its
@@ -156,7 +156,7 @@ def resolve_keys(kept: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     out = kept
     for surrogate in ("customer_sk", "product_sk", "campaign_sk"):
         if surrogate in dims:
-            out = _lookup(out, dims[surrogate], natural[surrogate], surrogate)
+            out = look_up_key(out, dims[surrogate], natural[surrogate], surrogate)
     present = [c for c in schemas.FACT_COLUMNS if c in out.columns]
     return out.select(present)
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from adlift import schemas
 from adlift.operators import attribution, experiments, modeling, quality, warehouse
 from adlift.plans.star import StarSchema, StoredStar
+from adlift.session import shared_dir
 from adlift.sources.csv_io import csv_scan, csv_sink
 from adlift.sources.raw import RawTables, table_path
 from adlift.sources.tables import write_table
@@ -34,7 +35,7 @@ def star_schema_load(star: StarSchema, out_dir: str) -> tuple[DataFrame, DataFra
         write_table(df, f"{out_dir}/{name}")
     write_table(star.quarantine, f"{out_dir}/quarantine")
     stored = StoredStar(star.spark, out_dir)
-    counts = quality.table_counts({name: stored.table(name) for name in star.tables()})
+    counts = quality.table_counts(stored.tables())
     return counts, experiments.exposure_summary(stored.fact)
 
 
@@ -44,9 +45,8 @@ def attribution_report_job(star, report_dir: str, show: bool = True) -> DataFram
     Shows the top five campaigns per model with display labels. Linear
     credit totals fall below exposed revenue by design.
     """
-    last = attribution.last_touch_attribution(star.facts, star.dim_campaign)
-    linear = attribution.linear_attribution(star.facts, star.dim_campaign)
-    results = attribution.attribution_results(last, linear)
+    shared_dir(star.spark)
+    results = attribution.attribution_from_pairs(star.exposed_pairs().checkpoint(), star.dim_campaign)
     path = f"{report_dir}/attribution_results"
     csv_sink(results, path, single_file=True)
     written = read_report(star.spark, path, results.schema)
@@ -82,14 +82,14 @@ def exposure_model_job(star, report_dir: str, seed: int = 42) -> ModelReports:
     """Fit both exposure models once, score the holdout and write the reports."""
     spark = star.spark
     joined = warehouse.model_star_join(star.facts, star.dim_customer, star.dim_date, star.dim_product)
-    features = modeling.exposure_features(joined, modeling.label_encoding(joined))
+    features = spark.read.parquet(_stash(modeling.exposure_features(joined, modeling.label_encoding(joined)),
+                                         f"{report_dir}/_features"))
     models = modeling.ExposureModels.fit(features, seed=seed)
-    scored = models.scored_test()
-    results = modeling.model_results(scored)
+    stored = spark.read.parquet(_stash(models.scored_test(), f"{report_dir}/_holdout_scores"))
+    results = modeling.model_results(stored)
     csv_sink(results, f"{report_dir}/model_results")
     csv_sink(modeling.feature_importance(spark, models.boosted), f"{report_dir}/feature_importance",
              single_file=True)
-    stored = spark.read.parquet(_stash(scored, f"{report_dir}/_holdout_scores"))
     classification = modeling.classification_report(
         stored.withColumn("lr_class", (F.col("lr_pred_prob") > 0.5).cast("int")),
         {"logistic_regression": ("lr_class", "label"), "gradient_boosting": ("gb_predicted", "label")})

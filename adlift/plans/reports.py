@@ -25,7 +25,7 @@ from adlift.plans.star import StarSchema, StoredStar
 from adlift.session import run_folder, shared_dir
 from adlift.sources import csv_io
 from adlift.sources.raw import RawTables, table_path
-from adlift.sources.tables import write_table
+from adlift.sources.tables import sql_scan, write_table
 from adlift.streaming import purchases as stream
 
 
@@ -37,7 +37,7 @@ def _frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per (customer, arm), checkpointed: the median, the
     contingency table and the arm means all read it."""
     shared_dir(spark)
-    return exp.customer_frequency(_star(spark, data_dir).facts_with("customer_sk")).checkpoint()
+    return _star(spark, data_dir).customer_frequency().checkpoint()
 
 
 # Warehouse build -----------------------------------------------------------
@@ -81,7 +81,7 @@ def fact_transactions_build(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
     out = run_folder(spark, "fact_transactions")
     write_table(star.fact, f"{out}/fact_transactions")
-    write_table(star.fact_build.quarantine, f"{out}/quarantine")
+    write_table(star.quarantined_purchases, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/fact_transactions")
 
 
@@ -117,14 +117,43 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per star-schema table."""
-    return qa.table_counts(_star(spark, data_dir).tables())
+    return qa.table_counts(_star(spark, data_dir).tables(numbered=False))
+
+
+#: Purchases, customers and revenue by month, region, category and ad channel, with all subtotals.
+#: Rows are summed per customer first, so that the sixteen groupings multiply fewer rows.
+DASHBOARD_CUBE = """
+WITH sums AS (
+  SELECT d.month, c.region, p.category, coalesce(m.channel, 'organic') AS channel, f.customer_sk,
+         count(*) AS purchases, count_if(f.ad_exposed) AS exposed_purchases, sum(f.total_amount) AS revenue
+  FROM fact_transactions f
+  JOIN dim_date d ON f.date_sk = d.date_sk
+  LEFT JOIN dim_customer c ON f.customer_sk = c.customer_sk
+  LEFT JOIN dim_product p ON f.product_sk = p.product_sk
+  LEFT JOIN dim_campaign m ON f.campaign_sk = m.campaign_sk
+  GROUP BY 1, 2, 3, 4, 5
+)
+SELECT month, region, category, channel,
+       grouping(month) = 1 AS all_months, grouping(region) = 1 AS all_regions,
+       grouping(category) = 1 AS all_categories, grouping(channel) = 1 AS all_channels,
+       sum(purchases) AS purchases, sum(exposed_purchases) AS exposed_purchases,
+       count(DISTINCT customer_sk) AS customers,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(22, 2)) AS revenue
+FROM sums
+GROUP BY CUBE(month, region, category, channel)
+"""
+
+
+def dashboard_sql_cube(spark: SparkSession, data_dir: str, query: str = DASHBOARD_CUBE) -> DataFrame:
+    """Any SQL query over the five star tables by name; by default the dashboard's cube."""
+    return sql_scan(spark, query, _star(spark, data_dir).tables(numbered=False))
 
 
 # Attribution ---------------------------------------------------------------
 
 def campaigns_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct campaigns that reached each exposed customer."""
-    return attr.campaigns_per_customer(_star(spark, data_dir).fact_with_campaign)
+    return attr.campaigns_per_customer(_star(spark, data_dir).exposed_pairs())
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,13 +165,12 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear credit per campaign (own campaign only, as specified)."""
     star = _star(spark, data_dir)
-    return attr.linear_attribution(star.facts_with("customer_sk", "campaign_sk"), star.dim_campaign)
+    return attr.linear_from_pairs(star.exposed_pairs(), star.dim_campaign)
 
 
 def _attribution_results(star) -> DataFrame:
-    facts = star.facts_with("customer_sk", "campaign_sk")
-    return attr.attribution_results(attr.last_touch_attribution(facts, star.dim_campaign),
-                                    attr.linear_attribution(facts, star.dim_campaign))
+    shared_dir(star.spark)
+    return attr.attribution_from_pairs(star.exposed_pairs().checkpoint(), star.dim_campaign)
 
 
 def attribution_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +208,19 @@ def campaign_daily_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.campaign_daily_roas(star.facts_with("campaign_sk"), star.dim_campaign)
 
 
+def audience_reach_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed customers per campaign and loyalty tier against the campaign's audience."""
+    star = _star(spark, data_dir)
+    return attr.audience_reach_by_tier(star.exposed_pairs(), star.dim_customer, star.dim_campaign)
+
+
+def campaign_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, reached customers and gross profit that each campaign's budget bought."""
+    star = _star(spark, data_dir)
+    return attr.campaign_profit(star.facts_with("customer_sk", "product_sk", "campaign_sk"), star.dim_campaign,
+                                star.dim_product)
+
+
 def attribution_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, write the attribution report and show the top five per model."""
     star_dir = run_folder(spark, "star")
@@ -253,11 +294,10 @@ def repeat_purchase_after_exposure(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _ab_test_results(star) -> DataFrame:
-    facts = star.facts_with("customer_sk")
     shared_dir(star.spark)
-    freq = exp.customer_frequency(facts).checkpoint()
+    freq = star.customer_frequency().checkpoint()
     contingency = exp.frequency_contingency(freq, exp.median_frequency(freq))
-    return exp.ab_test_results(exp.welch_t_test(facts), exp.chi_square_test(contingency),
+    return exp.ab_test_results(exp.welch_t_test(star.facts_with()), exp.chi_square_test(contingency),
                                exp.frequency_by_arm(freq))
 
 
@@ -305,12 +345,17 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str) -> mdl.ExposureModels:
-    """Both models fitted once per session and input folder."""
-    key = (id(spark), spark.sparkContext.applicationId, data_dir)
+    """Both models, fitted once per session for the same feature rows.
+
+    The key is a digest of the rows, so changed extracts give new models.
+    """
+    stored = f"{run_folder(spark, 'features')}/features"
+    _features(spark, data_dir).write.parquet(stored)
+    features = spark.read.parquet(stored)
+    digest = features.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*features.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, *digest)
     if key not in _MODEL_CACHE:
-        stored = f"{run_folder(spark, 'features')}/features"
-        _features(spark, data_dir).write.mode("overwrite").parquet(stored)
-        _MODEL_CACHE[key] = mdl.ExposureModels.fit(spark.read.parquet(stored))
+        _MODEL_CACHE[key] = mdl.ExposureModels.fit(features)
     return _MODEL_CACHE[key]
 
 
@@ -336,7 +381,8 @@ def exposure_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree probabilities and classes for the holdout rows."""
-    scored = mdl.score(_models(spark, data_dir).test_rows(), boosted=_models(spark, data_dir).boosted)
+    models = _models(spark, data_dir)
+    scored = mdl.score(models.test_rows(), boosted=models.boosted)
     return scored.select("transaction_id", "label", "gb_pred_prob", F.col("gb_predicted").cast("int"))
 
 

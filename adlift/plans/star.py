@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlift import schemas
-from adlift.operators import warehouse
+from adlift.operators import attribution, experiments, warehouse
 from adlift.session import shared_dir
 from adlift.sources.raw import RawTables
 
@@ -90,23 +90,41 @@ class StarSchema:
         return self.fact_build.rows
 
     @cached_property
-    def _dated(self) -> DataFrame:
-        return warehouse.dated_purchases(self.current_purchases, self.start, self.end)[0]
+    def _split(self) -> tuple[DataFrame, DataFrame]:
+        """Current purchases inside the date range, and those outside."""
+        return warehouse.dated_purchases(self.current_purchases, self.start, self.end)
+
+    @property
+    def quarantined_purchases(self) -> DataFrame:
+        return self._split[1]
 
     def facts_with(self, *keys: str) -> DataFrame:
-        """Fact rows with only the surrogate keys named (and no ``transaction_sk``)."""
-        dims = {"customer_sk": self.dim_customer, "product_sk": self.dim_product,
-                "campaign_sk": self.dim_campaign}
-        return warehouse.resolve_keys(self._dated, {k: dims[k] for k in keys})
+        """Fact rows with only the surrogate keys named (and no ``transaction_sk``).
+        Dimensions that no key needs are not built."""
+        dims = {"customer_sk": "dim_customer", "product_sk": "dim_product", "campaign_sk": "dim_campaign"}
+        return warehouse.resolve_keys(self._split[0], {k: getattr(self, dims[k]) for k in keys})
+
+    def customer_frequency(self) -> DataFrame:
+        """Purchases per (customer, arm), counted before the customer's key is looked up."""
+        counts = experiments.customer_frequency(self._split[0], "customer_id")
+        keyed = warehouse.look_up_key(counts, self.dim_customer, "customer_id", "customer_sk")
+        return keyed.filter(F.col("customer_sk").isNotNull()).select("customer_sk", "ad_exposed", "txn_count")
+
+    def exposed_pairs(self) -> DataFrame:
+        """Exposed purchases per (customer, campaign), summed before the keys are looked up."""
+        pairs = attribution.exposed_pairs(self._split[0], "customer_id", "campaign_id")
+        pairs = warehouse.look_up_key(pairs, self.dim_customer, "customer_id", "customer_sk")
+        return warehouse.look_up_key(pairs, self.dim_campaign, "campaign_id", "campaign_sk")
 
     @cached_property
     def fact_with_campaign(self) -> DataFrame:
         return warehouse.fact_with_campaign(self.facts_with("customer_sk", "campaign_sk"), self.dim_campaign)
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self, numbered: bool = True) -> dict[str, DataFrame]:
+        """The five tables; without ``numbered`` the fact has no ``transaction_sk``."""
         return {"dim_customer": self.dim_customer, "dim_product": self.dim_product,
                 "dim_campaign": self.dim_campaign, "dim_date": self.dim_date,
-                "fact_transactions": self.fact}
+                "fact_transactions": self.fact if numbered else self.facts_with("customer_sk", "product_sk", "campaign_sk")}
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -116,7 +134,7 @@ class StarSchema:
             (schemas.SHOPPERS, self.customers.quarantine),
             (schemas.PRODUCTS, self.products.quarantine),
             (schemas.CAMPAIGNS, self.campaigns.quarantine),
-            (schemas.PURCHASES, self.fact_build.quarantine),
+            (schemas.PURCHASES, self._split[1]),
         ]
         frames = [
             q.select(F.lit(spec.name).alias("source_table"), F.col("reason"),
@@ -151,6 +169,16 @@ class StoredStar:
     def facts_with(self, *keys: str) -> DataFrame:
         return self.fact
 
+    def customer_frequency(self) -> DataFrame:
+        return experiments.customer_frequency(self.fact)
+
+    def exposed_pairs(self) -> DataFrame:
+        return attribution.exposed_pairs(self.fact)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in ("dim_customer", "dim_product", "dim_campaign", "dim_date",
+                                                    "fact_transactions")}
+
     @property
     def dim_customer(self) -> DataFrame:
         return self.table("dim_customer")

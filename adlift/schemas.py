@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -52,6 +54,10 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c, spark_type(t), True) for c, t in self.columns])
 
+    def typed_columns(self) -> list[Column]:
+        """The columns cast to their declared types."""
+        return [F.col(c).cast(spark_type(t)).alias(c) for c, t in self.columns]
+
     def checked_columns(self) -> list[str]:
         """Columns with a length or precision rule, in table order."""
         return [c for c in self.column_names if c in self.max_length or c in self.decimals]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlift import schemas
 
@@ -22,6 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def conform_schema(df: DataFrame, spec: schemas.TableSpec, defaults: dict | None = None) -> DataFrame:
     """Bind columns by name and cast them to the declared types.
 
+    Decimals keep the precision they came with: a value too wide for its
+    column has to reach the checks that report it and keep it out.
+
     A declared column the input lacks is filled from ``defaults`` (for the
     purchase feed, a missing ``ad_exposed`` means not exposed) or NULL.
     """
@@ -30,7 +34,9 @@ def conform_schema(df: DataFrame, spec: schemas.TableSpec, defaults: dict | None
     cols = []
     for name, type_name in spec.columns:
         if name in present:
-            cols.append(F.col(name).cast(schemas.spark_type(type_name)).alias(name))
+            kind = schemas.spark_type(type_name)
+            both_decimal = isinstance(kind, T.DecimalType) and isinstance(df.schema[name].dataType, T.DecimalType)
+            cols.append(F.col(name) if both_decimal else F.col(name).cast(kind).alias(name))
         else:
             cols.append(F.lit(defaults.get(name)).cast(schemas.spark_type(type_name)).alias(name))
     return df.select(cols)

@@ -13,11 +13,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def table_append(df: DataFrame, path: str) -> None:
-    """Append rows to a table, matching columns by name."""
-    df.write.mode("append").parquet(path)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -12,6 +12,7 @@ from adlift.operators import modeling as mdl
 from adlift.operators import quality as qa
 from adlift.operators import warehouse as wh
 from adlift.plans import reports
+from adlift.plans.star import StarSchema
 
 from fixtures import campaign, product, purchase, shopper, write_raw
 
@@ -180,3 +181,28 @@ def test_orphans_and_type_violations(spark, tmp_path):
     breaches = [(r.table_name, r.column_name, r.violation_count, r.max_seen)
                 for r in reports.type_violations(spark, folder).collect()]
     assert breaches == [("shoppers", "customer_id", 1, 11)]
+
+
+def test_price_wider_than_its_column(spark, tmp_path):
+    folder = str(tmp_path)
+    write_raw(spark, folder, [shopper("C000000001")], [product("P000000001")],
+              [campaign("CAM001", "Spring", "email", "Toys", D("100.00"))], [purchase("T00000000000001", "C000000001", D("5.00"))])
+    wide = ", ".join(f"{name} {'decimal(12,2)' if name == 'base_price' else kind}" for name, kind in schemas.PRODUCTS.columns)
+    rows = [product("P000000001"), product("P000000002", price=D("123456789.00"))]
+    spark.createDataFrame(rows, wide).write.mode("overwrite").parquet(f"{folder}/products.parquet")
+    found = reports.type_violations(spark, folder).collect()
+    assert [(r.column_name, r.rule, r.violation_count) for r in found] == [("base_price", "out_of_precision", 1)]
+    kept = reports.dim_product_build(spark, folder)
+    assert [r.product_id for r in kept.collect()] == ["P000000001"]
+    assert kept.schema["base_price"].dataType.simpleString() == "decimal(10,2)"
+
+
+def test_only_the_dimensions_asked_for_are_built(spark, tmp_path):
+    folder = str(tmp_path)
+    write_raw(spark, folder, [shopper("C000000001")], [product("P000000001")],
+              [campaign("CAM001", "Spring", "email", "Toys", D("100.00"))], [purchase("T00000000000001", "C000000001", D("5.00"))])
+    star = StarSchema.from_dir(spark, folder)
+    assert star.facts_with().count() == 1
+    assert not {"customers", "products", "campaigns"} & set(vars(star))
+    star.facts_with("campaign_sk")
+    assert {"customers", "products", "campaigns"} & set(vars(star)) == {"campaigns"}
