@@ -2,10 +2,17 @@
 
 An inverted file with product quantisation finds the candidates. Coarse centres
 divide the vectors into lists. What is left of a vector after its list's centre
-is cut into subspaces, each coded by the nearest of ``CODES`` values. A vector
-searches the lists whose centres it is closest to: a table of its distances to
-all codes gives its approximate distance to each listed vector by look-ups
-alone. Whatever could reach the limit is compared again by exact cosine.
+is cut into subspaces, each coded by the nearest of ``CODES`` values. A table of
+a vector's distances to all codes gives its approximate distance to each listed
+vector by look-ups alone. Whatever could reach the limit, given the error of the
+codes, is compared again by exact cosine.
+
+Each centre has two lists. The inner one holds the vectors within linking
+distance of the centre, and every vector that can have a link there searches it.
+So no link in a group of near copies is missed, however many lists the group
+fills. The outer list holds the rest. In many dimensions nearly every vector
+could have a link there, but links hardly ever lead far; so a vector searches
+the outer lists of its ``PROBES`` closest centres.
 
 A long list is searched in blocks, so that no task holds more than two of them,
 however many vectors are alike. Equal vectors are one node that remembers how
@@ -32,8 +39,6 @@ MOST_LISTS, LIST_SIZE = 1024, 200
 SUBSPACES, CODES = 8, 64
 PROBES = 16
 BLOCK = 4096
-#: Slack, in squared distance, for the error of the codes.
-SLACK = 0.45
 
 
 def _centres(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -48,29 +53,56 @@ def _centres(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _apart(centres: np.ndarray, distance: float) -> np.ndarray:
+    """Centres without those that are within ``distance`` of an earlier one that stays."""
+    kept = centres[:1]
+    for centre in centres[1:]:
+        if np.min(np.sum((kept - centre) ** 2, axis=1)) > distance**2:
+            kept = np.vstack([kept, centre])
+    return kept
+
+
 class VectorIndex:
-    """Coarse centres and subspace codes, fitted on a sample of unit vectors."""
+    """Coarse centres and subspace codes, fitted on a sample of unit vectors.
+
+    Centre ``c`` has the inner list ``2 * c`` and the outer list ``2 * c + 1``.
+    """
 
-    def __init__(self, sample: np.ndarray, vectors: int):
-        self.lists = _centres(sample, max(1, min(MOST_LISTS, len(sample), math.ceil(vectors / LIST_SIZE))))
-        rest = sample - self.lists[self.nearest(sample, 1)[:, 0]]
+    def __init__(self, sample: np.ndarray, vectors: int, cosine: float = COSINE):
+        #: Distance of two unit vectors that just link, with room for rounding.
+        self.reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
+        # Vectors that all link lie about reach / sqrt(2) from their middle; more centres there would only split them.
+        self.lists = _apart(_centres(sample, max(1, min(MOST_LISTS, len(sample), math.ceil(vectors / LIST_SIZE)))),
+                            self.reach / math.sqrt(2))
+        rest = sample - self.lists[self.place(sample, 1)[0] // 2]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.codes = [_centres(rest[:, part], min(CODES, len(sample))) for part in self.parts]
 
-    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` closest lists of each vector, closest first."""
-        distance = 0.5 * np.sum(self.lists**2, axis=1) - vectors @ self.lists.T
-        return np.argsort(distance, axis=1, kind="stable")[:, :count]
+    def place(self, vectors: np.ndarray, probes: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The list that each vector is in, and all lists that it searches."""
+        distance = np.sqrt(np.maximum(
+            np.sum(vectors**2, axis=1)[:, None] + np.sum(self.lists**2, axis=1) - 2 * vectors @ self.lists.T, 0))
+        closest = np.argsort(distance, axis=1, kind="stable")[:, :probes]
+        home = 2 * closest[:, 0] + (distance[np.arange(len(vectors)), closest[:, 0]] > self.reach)
+        searched = [np.concatenate([2 * np.flatnonzero(row <= 2 * self.reach), 2 * near + 1])
+                    for row, near in zip(distance, closest)]
+        return home, searched
 
     def encode(self, vectors: np.ndarray, number: int) -> np.ndarray:
         """Codes of the vectors of one list."""
-        rest = vectors - self.lists[number]
+        rest = vectors - self.lists[number // 2]
         return np.column_stack([np.argmax(rest[:, part] @ codes.T - 0.5 * np.sum(codes**2, axis=1), axis=1)
                                 for part, codes in zip(self.parts, self.codes)])
 
+    def errors(self, vectors: np.ndarray, codes: np.ndarray, number: int) -> np.ndarray:
+        """Distance of each vector of one list to what its codes stand for."""
+        rest = vectors - self.lists[number // 2]
+        return np.sqrt(sum(np.sum((rest[:, part] - values[codes[:, i]]) ** 2, axis=1)
+                           for i, (part, values) in enumerate(zip(self.parts, self.codes))))
+
     def distances(self, searching: np.ndarray, codes: np.ndarray, number: int) -> np.ndarray:
         """Approximate squared distance of each searching vector to each coded one."""
-        rest = searching - self.lists[number]
+        rest = searching - self.lists[number // 2]
         out = np.zeros((len(searching), len(codes)))
         for i, (part, values) in enumerate(zip(self.parts, self.codes)):
             table = np.sum((rest[:, None, part] - values[None]) ** 2, axis=2)
@@ -102,6 +134,16 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[needed], b[needed]
 
 
+def _connecting(near: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect all rows and columns that the matrix ``near`` connects."""
+    first, linked = near.argmax(axis=0), near.any(axis=0)
+    row, column = np.nonzero(near)
+    shared = np.zeros((len(rows), len(rows)), bool)
+    shared[row, first[column]] = True
+    a, b = np.nonzero(shared)
+    return _spanning(np.concatenate([rows[first[linked]], rows[a]]), np.concatenate([columns[linked], rows[b]]))
+
+
 def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
                        cosine: float = COSINE, probes: int = PROBES) -> DataFrame:
     """Per vector: ``n_links``, ``component_id`` and ``kept``.
@@ -128,7 +170,7 @@ def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "e
     for width, count in distinct.groupBy("width").count().collect():
         same = distinct.where(F.col("width") == width)
         sample = same.orderBy(F.xxhash64("u")).select("u").limit(SAMPLE).toArrow()
-        part = _links(same, VectorIndex(_matrix(sample["u"]), count), cosine, probes)
+        part = _links(same, VectorIndex(_matrix(sample["u"]), count, cosine), cosine, probes)
         found = part if found is None else found.union(part)
     if found is None:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
@@ -149,21 +191,20 @@ def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "e
 
 def _links(vectors: DataFrame, index: VectorIndex, cosine: float, probes: int) -> DataFrame:
     """Rows with ``node`` and ``links`` (vectors linked to it), or ``node`` and ``other``."""
-    limit = 2 - 2 * cosine + SLACK
 
     def assign(batches):
         for batch in batches:
-            nearest = index.nearest(_matrix(pa.chunked_array([batch.column("u")])), probes)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest.tolist(), pa.list_(pa.int32()))],
-                                             names=[*batch.schema.names, "near"])
+            home, searched = index.place(_matrix(pa.chunked_array([batch.column("u")])), probes)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int32()), pa.array(searched, pa.list_(pa.int32()))],
+                                             names=[*batch.schema.names, "home", "searched"])
 
     placed = (vectors.select("node", "copies", "u")
-              .mapInArrow(assign, "node long, copies long, u array<double>, near array<int>").checkpoint())
-    blocks = placed.groupBy(F.col("near")[0].alias("list")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    listed = (placed.withColumn("list", F.col("near")[0]).join(F.broadcast(blocks), "list")
+              .mapInArrow(assign, "node long, copies long, u array<double>, home int, searched array<int>").checkpoint())
+    blocks = placed.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    listed = (placed.withColumn("list", F.col("home")).join(F.broadcast(blocks), "list")
               .select("list", F.pmod(F.hash("node"), F.col("blocks")).alias("block"), "node", "copies", "u"))
     # Every searching vector meets every block of its lists; searchers come in blocks of their own.
-    searching = (placed.select("node", "u", F.explode("near").alias("list")).join(F.broadcast(blocks), "list")
+    searching = (placed.select("node", "u", F.explode("searched").alias("list")).join(F.broadcast(blocks), "list")
                  .withColumn("turn", F.pmod(F.hash("node", F.lit(1)), F.col("blocks") * 2))
                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     turns = blocks.select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") * 2 - 1)).alias("turn"))
@@ -175,13 +216,16 @@ def _links(vectors: DataFrame, index: VectorIndex, cosine: float, probes: int) -
         who, what = searchers["node"].to_numpy(), listed["node"].to_numpy()
         copies = listed["copies"].to_numpy()
         total, links = np.zeros(len(who), np.int64), []
-        codes = index.encode(ours, number) if len(ours) else None
+        if len(who) and len(ours):
+            codes = index.encode(ours, number)
+            limit = (index.reach + index.errors(ours, codes, number)) ** 2
         for a in range(0, len(who) if len(ours) else 0, 256):
-            row, column = np.nonzero(index.distances(theirs[a:a + 256], codes, number) <= limit)
-            row += a
-            near = (who[row] != what[column]) & (np.einsum("ij,ij->i", theirs[row], ours[column]) >= cosine)
-            np.add.at(total, row[near], copies[column[near]])
-            links.append(_spanning(who[row[near]], what[column[near]]))
+            maybe = index.distances(theirs[a:a + 256], codes, number) <= limit
+            some = np.flatnonzero(maybe.any(axis=0))
+            near = maybe[:, some] & (theirs[a:a + 256] @ ours[some].T >= cosine) & (who[a:a + 256, None] != what[some])
+            total[a:a + 256] = near @ copies[some]
+            if near.any():
+                links.append(_connecting(near, who[a:a + 256], what[some]))
         a, b = (np.concatenate([x[i] for x in links] or [np.zeros(0, np.int64)]) for i in (0, 1))
         a, b = _spanning(a, b)
         some = total > 0

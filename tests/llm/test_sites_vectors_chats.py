@@ -25,6 +25,17 @@ def test_vector_groups_equal_brute_force(spark):
     assert near_vectors.near_vector_groups(df.where("false")).count() == 0
 
 
+def test_large_group_of_near_copies_has_all_its_links(spark):
+    """Random vectors made up for the test: one group that alone would fill ten lists."""
+    rng = np.random.default_rng(6)
+    rows = np.concatenate([rng.normal(size=(500, 16)), np.ones(16) + rng.normal(scale=0.1, size=(2000, 16))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    out = {r.vec_id: r for r in near_vectors.near_vector_groups(df, probes=1).where("vec_id >= 500").collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit[500:] @ unit.T >= 0.95).sum(axis=1) - 1
+    assert [out[500 + i].n_links for i in range(2000)] == want.tolist()
+
+
 def test_sites_with_few_labels_stay_near_the_whole(spark):
     rows = [("good.example", "a", i % 20 != 0) for i in range(400)] + [("bad.example", "a", i % 20 == 0) for i in range(400)]
     rows.append(("new.example", "a", False))
