@@ -1,16 +1,17 @@
 """Quality rules whose cutoffs carry a guarantee against false rejections.
 
 A rule rejects a text if one sign (say, symbols per word) exceeds a cutoff. The
-cutoff is learned per stratum, such as a language, from labelled documents: it
-may reject at most a share ``risk`` of the good ones. An exact binomial test on
-the good labelled documents decides whether a cutoff is safe. Cutoffs of a rule
-are tested from the most lenient on and testing stops at the first that fails,
-so only the number of rules and strata needs correcting for: each rule has
-``error`` divided by both. With probability 1 - ``error`` all rules together
-then reject at most ``risk`` of the good documents in every stratum.
-
-Of its safe cutoffs a rule takes the one that rejects most bad documents beyond
-the good ones it costs. Without enough labels no cutoff is safe, and without
+rules are learned per stratum, such as a language, from labelled documents:
+together they may reject at most a share ``risk`` of the good ones. Sets of
+rules are tested in a fixed order, each with one more or stricter rule than the
+last. An exact binomial test on the good labelled documents decides whether a
+set is safe, and testing stops at the first that fails. So only the number of
+strata needs correcting for: each has ``error`` divided by it. With probability
+1 - ``error`` the rules then reject at most ``risk`` of the good documents in
+every stratum.
+
+Of its safe sets a stratum takes the one that rejects most bad documents beyond
+the good ones it costs. Without enough labels no set is safe, and without
 bad documents none is useful: then nothing is rejected.
 """
 
@@ -64,23 +65,27 @@ def learn_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR)
     """Safe and useful cutoffs: columns ``stratum``, ``sign`` and ``cutoff``.
 
     ``labelled`` has the signs, ``stratum`` and ``good`` (boolean). Its rows are
-    reduced to counts per stratum and cutoff before anything else happens.
+    reduced to counts per stratum and rule set before anything else happens.
     """
-    rules = F.explode(F.array(*(
-        F.struct(F.lit(sign).alias("sign"), F.lit(step).alias("step"), F.lit(cutoff).alias("cutoff"),
-                 (F.col(sign) > cutoff).alias("rejected"))
-        for sign, cutoffs in CUTOFFS.items() for step, cutoff in enumerate(cutoffs))))
-    counts = (labelled.select("stratum", "good", rules.alias("rule")).groupBy("stratum", "rule.sign", "rule.step", "rule.cutoff")
-              .agg(F.count_if("good").alias("good"), F.count_if(F.col("good") & F.col("rule.rejected")).alias("lost"),
-                   F.count_if(~F.col("good") & F.col("rule.rejected")).alias("caught")))
+    # Set n has the rules up to place n: the most lenient of every sign come first.
+    rules = [(sign, cutoffs[step]) for step in range(max(map(len, CUTOFFS.values())))
+             for sign, cutoffs in CUTOFFS.items() if step < len(cutoffs)]
+    first = F.least(*(F.when(F.col(sign) > cutoff, place) for place, (sign, cutoff) in enumerate(rules)))
     strata = labelled.select("stratum").distinct().count()
-    level = error / max(1, strata * len(CUTOFFS))
-    limit = F.udf(lambda good: most_false_rejections(good, risk / len(CUTOFFS), level), "long")
-    tested = Window.partitionBy("stratum", "sign").orderBy("step")
-    best = Window.partitionBy("stratum", "sign").orderBy(F.desc(F.col("caught") - F.col("lost")), "step")
-    return (counts.withColumn("safe", F.min(F.col("lost") <= limit("good")).over(tested))
-            .where("safe and caught > lost").withColumn("place", F.row_number().over(best)).where("place = 1")
-            .select("stratum", "sign", "cutoff"))
+    limit = F.udf(lambda good: most_false_rejections(good, risk, error / max(1, strata)), "long")
+    whole = Window.partitionBy("stratum")
+    so_far = whole.orderBy(F.asc_nulls_last("place"))
+    counts = (labelled.groupBy("stratum", first.alias("place"))
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+              .select("stratum", "place", F.sum("good").over(whole).alias("good"),
+                      F.sum("good").over(so_far).alias("lost"), F.sum("bad").over(so_far).alias("caught")))
+    best = whole.orderBy(F.desc(F.col("caught") - F.col("lost")), "place")
+    chosen = (counts.where("place is not null and caught > lost").where(F.col("lost") <= limit("good"))
+              .withColumn("rank", F.row_number().over(best)).where("rank = 1"))
+    listed = F.array(*(F.struct(F.lit(place).alias("place"), F.lit(sign).alias("sign"), F.lit(cutoff).alias("cutoff"))
+                       for place, (sign, cutoff) in enumerate(rules)))
+    return (chosen.select("stratum", "place", F.explode(listed).alias("rule")).where("rule.place <= place")
+            .groupBy("stratum", "rule.sign").agg(F.min("rule.cutoff").alias("cutoff")))
 
 
 def base_failed() -> Column:

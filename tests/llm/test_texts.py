@@ -155,6 +155,14 @@ def test_rules_reject_only_what_labels_condemn(spark):
     assert all(kept[i] == (i % 10 != 0 or i < 40) for i in kept)
 
 
+def test_a_hundred_good_labels_allow_a_rule(spark):
+    """Made-up texts in one language: symbols mark the 30 bad ones among 130."""
+    rows = [(i, " ".join(f"w{i}_{k}" + ("###" if i < 30 else "") for k in range(60)), "de") for i in range(130)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") >= 30).cast("int").alias("quality"))
+    assert all(r.kept == (r.doc_id >= 30) for r in quality_rules.judge_quality(docs, labels).collect())
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Made-up texts in which one harmless word stands for an insult."""
     rows = [(i, _prose(i, 80) + (" zonk " if i % 4 == 0 else " ") + _prose(i + 9000, 20)) for i in range(800)]
