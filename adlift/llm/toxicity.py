@@ -1,16 +1,17 @@
 """Find toxic texts with one Kneser-Ney language model per class.
 
-A word's weight in a class is the number of different words it follows there,
-its continuation count: a phrase pasted a thousand times counts once. Each
-count is discounted, and what the discounts free is shared out by the
-continuation counts of both classes together. A rare word therefore gets nearly
-the same probability in both, and only words that a class uses in many
-contexts tell the classes apart.
+A word's probability in a class depends on the word before it. The count of each
+pair is discounted, and what the discounts free goes to the words by their
+weight alone: the number of different words they follow in the class. These
+continuation counts are discounted too, and what that frees is shared out by
+those of both classes together, so a rare word alone says little.
 
 A text is compared by its log-likelihood ratio per word, over the whole text
 and over its most toxic passage of ``PASSAGE`` words; an insult in a long text
-would vanish in the first alone. A logistic curve turns both into a score. It
-is fitted on labelled texts that the models it uses have not seen.
+would vanish in the first alone. Both are taken for words alone and in pairs:
+insults of one word show in the former, phrases of ordinary words in the latter.
+A logistic curve turns all four into a score. It is fitted on labelled texts
+that the models it uses have not seen.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ from adlift.session import run_folder
 
 #: At most so many labelled texts are used, those with the smallest key hashes.
 LABELLED_TEXTS = 20_000
-DISCOUNT = 1.5
+#: Off each count of words before a word, and off each count of a pair. One word before it says little of a
+#: word alone; the pair tells it.
+DISCOUNT, PAIR_DISCOUNT = 1.5, 0.75
 PASSAGE = 2
+FEATURES = ("whole", "passage", "whole_pairs", "passage_pairs")
 #: Bits of the labelled texts that a model learns from.
 PARTS = {"all": 15, "first": 3, "second": 12}
 
@@ -40,85 +44,119 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.first
 
 
+def _before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The word before each word; 0 where a text begins."""
+    before = np.concatenate([[0], words[:-1]]).astype(np.uint64)
+    before[first[:-1][np.diff(first) > 0]] = 0
+    return before
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray, other: float | np.ndarray) -> np.ndarray:
+    """Value of each wanted key in the sorted ``keys``, or ``other``."""
+    if not len(keys):
+        return np.full(len(wanted), other)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], other)
+
+
 @dataclass(frozen=True)
 class ClassModels:
-    """Log-likelihood ratio, toxic to ordinary, of words that tell classes apart.
+    """Log-likelihood ratios, toxic to ordinary.
 
-    ``words`` is sorted; any other word has the ratio ``other``.
+    ``alone`` has those of ``words`` by themselves; any other word has ``other``.
+    ``after`` has those of word pairs: the second word, given the first. For any
+    other pair, ``fail`` of the first word is added to what the second has alone.
+    Keys are sorted hashes.
     """
 
     words: np.ndarray
-    ratios: np.ndarray
+    alone: np.ndarray
     other: float
+    contexts: np.ndarray
+    fail: np.ndarray
+    pairs: np.ndarray
+    after: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Ratio per word of each whole text and of its most toxic passage."""
-        hashes, first = _words(texts)
-        ratio = np.full(len(hashes), self.other)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            ratio = np.where(self.words[at] == hashes, self.ratios[at], self.other)
-        total = np.concatenate([[0.0], np.cumsum(ratio)])
-        count = np.diff(first)
-        out = np.zeros((len(count), 2))
-        some = count > 0
-        out[some, 0] = (total[first[1:]] - total[first[:-1]])[some] / count[some]
-        out[some, 1] = out[some, 0]
-        start = inside(first, PASSAGE)
-        if len(start):
-            long = count >= PASSAGE
-            size = count[long] - PASSAGE + 1
-            passages = (total[start + PASSAGE] - total[start]) / PASSAGE
-            out[long, 1] = np.maximum.reduceat(passages, np.cumsum(size) - size)
-        return out
-
-
-def learn_models(words: DataFrame, part: str = "all", discount: float = DISCOUNT) -> ClassModels:
-    """Models from the continuation counts that ``_continuations`` gives for one part."""
-    a, b, both = (F.col(f"{part}_{name}") for name in ("toxic", "ordinary", "both"))
-    kept_a, kept_b = (F.greatest(c - discount, F.lit(0.0)) for c in (a, b))
-    n_a, n_b, n, distinct, sum_a, sum_b = words.agg(
-        F.sum(a), F.sum(b), F.sum(both), F.count_if(both > 0), F.sum(kept_a), F.sum(kept_b)).first()
-    if not n_a or not n_b:
-        return ClassModels(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    free_a, free_b = 1 - sum_a / n_a, 1 - sum_b / n_b
-    shared = (both + 0.5) / (n + 0.5 * (distinct + 1))
-    ratio = F.log((kept_a / n_a + free_a * shared) / (kept_b / n_b + free_b * shared))
-    telling = words.where(F.greatest(a, b) > discount).select("word", ratio.alias("ratio")).toArrow()
-    keys = telling["word"].to_numpy().view(np.uint64)
+        """Ratio per word of each whole text and of its most toxic passage: words alone, then in pairs."""
+        words, first = _words(texts)
+        alone = _find(self.words, words, self.alone, self.other)
+        before = _before(words, first)
+        unseen = alone + _find(self.contexts, before, self.fail, 0.0)
+        after = _find(self.pairs, join_hashes(before, words), self.after, unseen)
+        return np.column_stack([_per_word(alone, first), _per_word(after, first)])
+
+
+def _per_word(ratio: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Mean of each text, and of its passage with the highest mean."""
+    total = np.concatenate([[0.0], np.cumsum(ratio)])
+    count = np.diff(first)
+    out = np.zeros((len(count), 2))
+    some = count > 0
+    out[some, 0] = (total[first[1:]] - total[first[:-1]])[some] / count[some]
+    out[some, 1] = out[some, 0]
+    start = inside(first, PASSAGE)
+    if len(start):
+        long = count >= PASSAGE
+        size = count[long] - PASSAGE + 1
+        passages = (total[start + PASSAGE] - total[start]) / PASSAGE
+        out[long, 1] = np.maximum.reduceat(passages, np.cumsum(size) - size)
+    return out
+
+
+def learn_models(pairs: pa.Table, part: str = "all") -> ClassModels:
+    """Models of one part of the labelled texts, from the pair counts that ``_pair_counts`` gives.
+
+    Those of a half are for judging the texts of the other half.
+    """
+    bits = PARTS[part]
+    toxic, ordinary = (sum(pairs[f"n{i}"].to_numpy() for i in places if bits >> i & 1) for places in ((1, 3), (0, 2)))
+    some = (toxic > 0) | (ordinary > 0)
+    counts = (toxic[some], ordinary[some])
+    if not all(c.any() for c in counts):
+        none, keys = np.zeros(0), np.zeros(0, np.uint64)
+        return ClassModels(keys, none, 0.0, keys, none, keys, none)
+    before, word = (pairs[name].to_numpy()[some].view(np.uint64) for name in ("before", "word"))
+    words, w = np.unique(word, return_inverse=True)
+    contexts, u = np.unique(before, return_inverse=True)
+    follows = np.bincount(w)
+    shared = (follows + 0.5) / (follows.sum() + 0.5 * (len(words) + 1))
+    alone, other, fail, after = [], [], [], []
+    for count in counts:
+        # Alone, a word weighs as much as the number of different words it follows.
+        follows = np.bincount(w, count > 0)
+        kept = np.maximum(follows - DISCOUNT, 0) / follows.sum()
+        free = 1 - kept.sum()
+        alone.append(kept + free * shared)
+        other.append(free)
+        total = np.maximum(np.bincount(u, count), 1)
+        kinds = np.bincount(u, count > 0)
+        fail.append(np.where(kinds > 0, PAIR_DISCOUNT * kinds / total, 1.0))
+        after.append(np.maximum(count - PAIR_DISCOUNT, 0) / total[u] + fail[-1][u] * alone[-1][w])
+    # The model of one half only meets the pairs of the other.
+    met = sum(pairs[f"n{i}"].to_numpy()[some] for i in range(4) if part == "all" or not bits >> i & 1) > 0
+    keys, ratio = join_hashes(before[met], word[met]), np.log(after[0][met] / after[1][met]).astype(np.float32)
     order = np.argsort(keys)
-    return ClassModels(keys[order], telling["ratio"].to_numpy()[order], float(np.log(free_a / free_b)))
+    return ClassModels(words, np.log(alone[0] / alone[1]), float(np.log(other[0] / other[1])),
+                       contexts, np.log(fail[0] / fail[1]), keys[order], ratio[order])
 
 
-def _contexts(labelled: DataFrame) -> DataFrame:
-    """Word pairs of labelled texts, once per batch, with the classes and halves they occur in.
+def _pair_counts(labelled: DataFrame) -> DataFrame:
+    """How often each word follows another: ``n0`` and ``n1`` in ordinary and toxic
+    texts of the first half, ``n2`` and ``n3`` in those of the second."""
 
-    ``seen`` has one bit per half and class: 1 and 2 for ordinary and toxic
-    texts of the first half, 4 and 8 for those of the second.
-    """
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             word, first = _words(part.column("text"))
-            before = np.concatenate([[0], word[:-1]]).astype(np.uint64)
-            before[first[:-1][np.diff(first) > 0]] = 0
-            bit = np.repeat(part.column("seen").to_numpy(), np.diff(first))
+            before = _before(word, first)
+            kind = np.repeat(part.column("kind").to_numpy(), np.diff(first))
             pair, at, same = np.unique(join_hashes(before, word), return_index=True, return_inverse=True)
-            seen = np.zeros(len(pair), np.int32)
-            np.bitwise_or.at(seen, same, bit)
-            yield pa.RecordBatch.from_pydict({"word": word[at].view(np.int64), "pair": pair.view(np.int64), "seen": seen})
-
-    return labelled.select("text", "seen").mapInArrow(pairs, "word long, pair long, seen int")
-
+            counts = np.bincount(same * 4 + kind, minlength=4 * len(pair)).reshape(-1, 4).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({"before": before[at].view(np.int64), "word": word[at].view(np.int64),
+                                              **{f"n{i}": counts[:, i] for i in range(4)}})
 
-def _continuations(contexts: DataFrame) -> DataFrame:
-    """How many different words each word follows, by class: in all texts and in each half."""
-    counts = []
-    for part, bits in PARTS.items():
-        for name, of in (("toxic", 10), ("ordinary", 5), ("both", 15)):
-            counts.append(F.count_if(F.col("seen").bitwiseAND(F.lit(bits & of)) != 0).alias(f"{part}_{name}"))
-    return (contexts.groupBy("word", "pair").agg(F.bit_or("seen").alias("seen"))
-            .groupBy("word").agg(*counts))
+    return (labelled.select("text", "kind").mapInArrow(count, "before long, word long, n0 int, n1 int, n2 int, n3 int")
+            .groupBy("before", "word").agg(*(F.sum(f"n{i}").cast("int").alias(f"n{i}") for i in range(4))))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: str, key: str = "doc_id", text: str = "text",
@@ -140,23 +178,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: str, key: str =
     stored = f"{run_folder(docs.sparkSession, 'labelled')}/texts"
     (docs.join(F.broadcast(known), F.col(key) == F.col("_key"))
      .select("text", "toxic", half.alias("half"))
-     .withColumn("seen", (F.col("toxic").cast("int") + 1) * F.when(F.col("half") == 0, 1).otherwise(4))
+     .withColumn("kind", F.col("toxic").cast("int") + 2 * F.col("half"))
      .write.option("compression", "zstd").parquet(stored))
     labelled = docs.sparkSession.read.parquet(stored)
-    words = _continuations(_contexts(labelled)).checkpoint()
-    seen, models = [], learn_models(words)
+    pairs = _pair_counts(labelled).toArrow()
+    seen, models = [], learn_models(pairs)
     for half, name in enumerate(("first", "second")):
-        partial = learn_models(words, name)
+        partial = learn_models(pairs, name)
 
         def judge(batches: Iterator[pa.RecordBatch], partial: ClassModels = partial) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
                 found = partial.features(part.column("text"))
-                yield pa.RecordBatch.from_pydict({"whole": found[:, 0], "passage": found[:, 1], "toxic": part.column("toxic")})
+                yield pa.RecordBatch.from_pydict({**{name: found[:, i] for i, name in enumerate(FEATURES)}, "toxic": part.column("toxic")})
 
         seen.append(labelled.where(F.col("half") != half).select("text", "toxic")
-                    .mapInArrow(judge, "whole double, passage double, toxic boolean").toArrow())
+                    .mapInArrow(judge, ", ".join(f"{name} double" for name in FEATURES) + ", toxic boolean").toArrow())
     fitted = pa.concat_tables(seen)
-    weights = logistic.fit(np.column_stack([fitted["whole"].to_numpy(), fitted["passage"].to_numpy()]),
+    weights = logistic.fit(np.column_stack([fitted[name].to_numpy() for name in FEATURES]),
                            fitted["toxic"].to_numpy().astype(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -173,6 +173,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum(right) / len(right) > 0.95 and all(0 <= r.score <= 1 for r in out)
 
 
+def test_phrase_of_ordinary_words_is_toxic(spark):
+    """Made-up texts: all have the same harmless words, and a fixed order of three stands for an insult."""
+    rows = [(i, f"{_prose(i, 40)} {('red green blue', 'blue red green x green blue red')[i % 4 > 0]} {_prose(i + 9000, 40)}")
+            for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    out = [r for r in toxicity.held_out_toxicity(docs, labels).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in out) / len(out) > 0.95
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     labels = none.select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
