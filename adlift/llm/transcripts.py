@@ -113,7 +113,7 @@ def learn_roles(turns: DataFrame, conversation: str = "conv_id", turn: str = "tu
 def format_transcripts(transcripts: DataFrame, model: RoleModel, key: str = "conv_id", text: str = "text") -> DataFrame:
     """Turns of each transcript: ``key``, ``roles``, ``texts`` and ``chat``.
 
-    ``roles`` and ``texts`` have one entry per turn, without speaker markers;
+    ``roles`` and ``texts`` have one entry per turn, without the speaker marker it begins with;
     ``chat`` writes each turn as ``<|role|>``, its text and ``<|end|>``. A null
     or empty transcript has no turns. Each row is read on its own.
     """
@@ -124,12 +124,13 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel, key: str = "con
             for raw in batch.column(text).to_pylist():
                 roles, texts = [], []
                 lines = [read_line(line) for line in raw.split("\n")] if raw else []
-                for state, (_, _, line) in zip(model.states([x[:2] for x in lines]) if lines else [], lines):
+                states = model.states([x[:2] for x in lines]) if lines else []
+                for state, (_, _, line), whole in zip(states, lines, (raw or "").split("\n")):
                     if state % 2 == 0 or not roles:
                         roles.append(ROLES[state // 2])
                         texts.append([line])
                     else:
-                        texts[-1].append(line)
+                        texts[-1].append(whole)
                 all_roles.append(roles)
                 all_texts.append(["\n".join(x) for x in texts])
             chat = ["".join(f"<|{r}|>\n{t}\n<|end|>\n" for r, t in zip(*x)) for x in zip(all_roles, all_texts)]

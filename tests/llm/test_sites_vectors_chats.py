@@ -44,6 +44,16 @@ def test_sites_with_few_labels_stay_near_the_whole(spark):
     assert share["good.example"] > 0.9 and share["bad.example"] < 0.1 and 0.1 < share["new.example"] < 0.5
 
 
+def test_marker_inside_a_turn_stays(spark):
+    """A chat turn made up for the test, whose second line only looks like a new speaker."""
+    class OneTurn:
+        def states(self, seen):
+            return [4] + [5] * (len(seen) - 1)
+
+    df = spark.createDataFrame([(1, "AI: The result:\nAnswer: 42")], "conv_id long, text string")
+    assert transcripts.format_transcripts(df, OneTurn()).first().texts == ["The result:\nAnswer: 42"]
+
+
 def test_marked_transcripts_round_trip(spark):
     """Chat turns made up for the test, all with speaker markers."""
     turns = [(c, t, ("user", "assistant")[t % 2], ("User: ", "AI: ")[t % 2] + f"line {c}\nmore {t}") for c in range(30) for t in range(4)]
