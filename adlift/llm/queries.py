@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlift.llm.backoff_model import held_out_scores
 from adlift.llm.mixing import mix_sources
@@ -12,6 +15,7 @@ from adlift.llm.packing import packed_pieces
 from adlift.llm.quality_rules import judge_quality
 from adlift.llm.repeated_passages import passage_digest
 from adlift.llm.site_quality import held_out_quality
+from adlift.llm.token_counts import count_tokens
 from adlift.llm.toxicity import held_out_toxicity
 
 
@@ -62,3 +66,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that repeat earlier passages, per document, and a digest of the rest."""
     return passage_digest(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(_table(spark, data_dir, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > limit)
