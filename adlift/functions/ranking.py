@@ -53,3 +53,21 @@ def dense_sequence(df: DataFrame, order_by: list[str | Column], name: str,
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
             .drop("_mid", "_part", "_pos", "_offset"))
+
+
+def count_below(df: DataFrame, value: str, name: str = "below") -> DataFrame:
+    """Per distinct ``value``, the number of rows with a smaller one.
+
+    Rows are first counted per value, so ties, however many, are one row. The
+    counts are range-partitioned and stored; running sums then stay within a
+    partition, and one total per partition leads to the next.
+    """
+    shared_dir(df.sparkSession)
+    ranged = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).repartitionByRange(value)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum("_rows").alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(before.orderBy("_part")), F.lit(0)).alias("_offset"))
+    within = F.coalesce(F.sum("_rows").over(before.partitionBy("_part").orderBy(value)), F.lit(0))
+    return ranged.withColumn(name, within).join(F.broadcast(offsets), "_part").select(
+        value, (F.col(name) + F.col("_offset")).alias(name))

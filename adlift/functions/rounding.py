@@ -17,14 +17,3 @@ def round_even(col: Column | str, digits: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** digits)
     return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
-
-
-def round_half_up(col: Column | str, digits: int) -> Column:
-    """Exact decimal rounding, half away from zero."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, digits)
-
-
-def safe_divide(numerator: Column, denominator: Column) -> Column:
-    """Quotient, or NULL when the divisor is zero or NULL."""
-    return F.when(denominator != 0, numerator / denominator)

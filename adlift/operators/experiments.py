@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlift.functions.dates import date_from_key
+from adlift.functions.formatting import exposure_label, fixed2_label, signed_percent
 from adlift.functions.rounding import round_even
 from adlift.functions.stats import chi_square_upper_p, relative_lift, student_t_two_sided_p
 
@@ -305,6 +306,25 @@ def ab_test_results(welch: DataFrame, chi_square: DataFrame, by_arm: DataFrame,
     return t_row.unionByName(c_row).orderBy("_order").drop("_order")
 
 
+def lift_report_display(summary: DataFrame, tests: DataFrame, channels: DataFrame) -> DataFrame:
+    """Printable lines: the two arms, then the ad channels by lift.
+
+    Takes :func:`exposure_summary`, :func:`ab_test_results` and
+    :func:`lift_by_channel`. Exposed purchases have the t-test's lift.
+    """
+    welch = tests.where(F.col("test").startswith("Welch")).select(F.col("lift_pct").alias("_lift"))
+    exposed = F.col("ad_exposed")
+    arms = summary.join(F.broadcast(welch), F.lit(True), "left").select(
+        F.lit("exposure").alias("section"), F.when(exposed, 1).otherwise(2).alias("position"), exposure_label(exposed).alias("label"),
+        "txn_count", F.col("avg_order_value").cast("double").alias("value"), F.when(exposed, F.col("_lift")).alias("lift"))
+    order = Window.orderBy(F.col("lift_vs_organic_pct").desc_nulls_last(), "channel")
+    lines = arms.unionByName(channels.select(
+        F.lit("channel").alias("section"), F.row_number().over(order).alias("position"), F.col("channel").alias("label"),
+        "txn_count", F.col("avg_aov").alias("value"), F.col("lift_vs_organic_pct").alias("lift")))
+    return lines.select("section", "position", "label", F.format_number("txn_count", 0).alias("purchases_label"),
+                        fixed2_label("value").alias("order_value_label"), signed_percent("lift").alias("lift_label"))
+
+
 def approx_median_frequency(freq: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate pooled median of ``txn_count`` (rank error about 1/accuracy)."""
     return freq.agg(F.count(F.lit(1)).alias("pairs"),

@@ -361,3 +361,36 @@ class ExposureModels:
     def scored_all(self) -> DataFrame:
         """Every feature row with both models' probabilities and classes."""
         return score(self.features, self.logistic, self.boosted)
+
+
+def backtest_quarter(features: DataFrame, quarter: int, seed: int = 42, trees: int = 100) -> DataFrame:
+    """Score one quarter's rows with models fitted on all earlier quarters.
+
+    Returns ``transaction_id``, ``quarter``, ``label`` and both probabilities,
+    which are NULL if the earlier rows don't have both labels. Later rows never
+    reach a fit.
+    """
+    test = features.where(F.col("quarter") == quarter)
+    train = canonical_layout(features.where(F.col("quarter") < quarter)).persist()
+    try:
+        if train.select("label").distinct().count() == 2:
+            scored = score(test, fit_logistic(train), fit_boosted(train, trees=trees, seed=seed))
+        else:
+            scored = test.withColumns({c: F.lit(None).cast("double") for c in ("lr_pred_prob", "gb_pred_prob")})
+    finally:
+        train.unpersist()
+    return scored.select("transaction_id", "quarter", "label", "lr_pred_prob", "gb_pred_prob")
+
+
+def backtest_report(features: DataFrame, scored: DataFrame, quarters: tuple[int, ...]) -> DataFrame:
+    """Rows and exact AUC per tested quarter and model; no AUC where either label is missing."""
+    models = [F.struct(F.lit(name).alias("model"), F.col(c).alias("_s"))
+              for name, c in (("Logistic Regression", "lr_pred_prob"), ("Gradient Boosting", "gb_pred_prob"))]
+    auc = exact_auc(scored.where("lr_pred_prob is not null").select("quarter", "label", F.inline(F.array(*models))), "_s", by=["quarter", "model"])
+    q = F.col("quarter")
+    sizes = features.agg(F.array(*[F.struct(F.lit(x).alias("quarter"), F.count_if(q < x).alias("train_rows"), F.count_if(q == x).alias("test_rows"))
+                                   for x in quarters]).alias("_sizes"))
+    counts = sizes.select(F.inline("_sizes"))
+    names = F.explode(F.array(F.lit("Logistic Regression"), F.lit("Gradient Boosting")))
+    return (counts.withColumn("model", names).join(auc, ["quarter", "model"], "left").orderBy("quarter", F.desc("model"))
+            .select(F.col("quarter").cast("int").alias("test_quarter"), "model", "train_rows", "test_rows", "auc"))

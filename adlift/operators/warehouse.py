@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,10 +66,21 @@ def rejection_reason(spec: schemas.TableSpec) -> Column:
 
 @dataclass
 class Dimension:
-    """A built dimension and the raw rows it rejected."""
+    """The rows of a dimension and the raw rows it rejected.
 
-    table: DataFrame
+    Numbering sorts and stores all rows, so it waits until ``table`` is asked
+    for; whoever needs only attributes or counts reads ``rows``.
+    """
+
+    rows: DataFrame
     quarantine: DataFrame
+    spec: schemas.TableSpec
+
+    @cached_property
+    def table(self) -> DataFrame:
+        """The rows with their surrogate key."""
+        keyed = surrogate_keys(self.rows, self.spec.key, self.spec.surrogate)
+        return keyed.select(self.spec.surrogate, *self.spec.column_names)
 
 
 def build_dimension(raw: DataFrame, spec: schemas.TableSpec) -> Dimension:
@@ -94,8 +106,7 @@ def build_dimension(raw: DataFrame, spec: schemas.TableSpec) -> Dimension:
     conflicts = (candidates.join(conflicting, spec.key, "left_semi")
                  .withColumn("reason", F.lit("conflicting_duplicate")))
     quarantine = tagged.filter(F.col("reason").isNotNull()).unionByName(conflicts)
-    table = surrogate_keys(kept, spec.key, spec.surrogate).select(spec.surrogate, *cols)
-    return Dimension(table=table, quarantine=quarantine)
+    return Dimension(kept, quarantine, spec)
 
 
 def date_dimension(spark: SparkSession, start: str | dt.date = "2024-01-01",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adlift import schemas
 from adlift.operators import attribution as attr
+from adlift.operators import audiences, history, lift, standards
 from adlift.operators import experiments as exp
 from adlift.operators import modeling as mdl
 from adlift.operators import quality as qa
@@ -25,7 +26,7 @@ from adlift.plans.star import StarSchema, StoredStar
 from adlift.session import run_folder, shared_dir
 from adlift.sources import csv_io
 from adlift.sources.raw import RawTables, table_path
-from adlift.sources.tables import sql_scan, write_table
+from adlift.sources.tables import append_once, sql_scan, write_table
 from adlift.streaming import purchases as stream
 
 
@@ -71,6 +72,17 @@ def dim_campaign_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(spark, data_dir, "dim_campaign")
 
 
+def extract_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four extracts in their standard spelling; returns what was repaired per column."""
+    raw = RawTables.read(spark, data_dir).as_dict()
+    out = run_folder(spark, "standard")
+    write_table(standards.unknown_ids(raw), f"{out}/unknown_ids")
+    repairs = spark.read.parquet(f"{out}/unknown_ids")
+    for name, table in standards.standardise(raw, repairs).items():
+        write_table(table, table_path(out, name))
+    return standards.standardisation_report(raw, repairs)
+
+
 def transaction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense, order-preserving key for every distinct transaction id in the feed."""
     return wh.transaction_keys(RawTables.read(spark, data_dir).purchases)
@@ -117,7 +129,7 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per star-schema table."""
-    return qa.table_counts(_star(spark, data_dir).tables(numbered=False))
+    return qa.table_counts(_star(spark, data_dir).contents())
 
 
 #: Purchases, customers and revenue by month, region, category and ad channel, with all subtotals.
@@ -221,6 +233,31 @@ def campaign_profit(spark: SparkSession, data_dir: str) -> DataFrame:
                                 star.dim_product)
 
 
+def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that each pair of campaigns both reached."""
+    return audiences.campaign_overlap(_star(spark, data_dir).reached_pairs())
+
+
+#: The first of each month, from a month after the date range begins to the day after it ends.
+REPORT_DATES = [*(dt.date(2024, month, 1) for month in range(2, 13)), dt.date(2025, 1, 1)]
+
+
+def campaign_report_history(spark: SparkSession, data_dir: str, dates: list[dt.date] = REPORT_DATES,
+                            history_path: str | None = None) -> DataFrame:
+    """Each month's campaign report as known at the time, next to what the feed says now.
+
+    Reports are appended to the table at ``history_path`` (by default a new
+    one), which takes each date once. Returns the stored reports of ``dates``.
+    """
+    star = _star(spark, data_dir)
+    shared_dir(spark)
+    figures = history.campaign_figures(star.raw.purchases, star.campaigns.rows, dates, star.start).checkpoint()
+    reported = ["report_date", "campaign_id", "reported_purchases", "reported_revenue"]
+    stored = append_once(figures.select(reported), history_path or f"{run_folder(spark, 'history')}/campaign_reports", "report_date")
+    settled = figures.select("report_date", "campaign_id", "settled_purchases", "settled_revenue")
+    return stored.select(reported).join(settled, ["report_date", "campaign_id"])
+
+
 def attribution_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, write the attribution report and show the top five per model."""
     star_dir = run_folder(spark, "star")
@@ -287,6 +324,23 @@ def exposure_lift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.exposure_lift_by_category(star.facts_with("product_sk"), star.dim_product)
 
 
+def matched_exposure_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed against organic order value on the same days and in the same categories."""
+    return lift.matched_exposure_lift(_star(spark, data_dir).categorised_purchases())
+
+
+def campaign_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales in each campaign's category against the period before it and the other categories."""
+    star = _star(spark, data_dir)
+    return lift.campaign_sales_lift(star.categorised_purchases(), star.campaigns.rows, star.start, star.end)
+
+
+def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, spend, favourite category and value decile of every customer."""
+    star = _star(spark, data_dir)
+    return audiences.customer_value_profile(star.categorised_purchases(), star.customers.rows)
+
+
 def repeat_purchase_after_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of exposed and of organic purchase days followed by another purchase within 30 days."""
     star = _star(spark, data_dir)
@@ -309,6 +363,13 @@ def ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_report(spark, path, report.schema)
 
 
+def lift_report_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printable comparison of the two arms and of the ad channels."""
+    star = _star(spark, data_dir)
+    return exp.lift_report_display(exp.exposure_summary(star.facts_with()), _ab_test_results(star),
+                                   exp.lift_by_channel(star.facts_with("campaign_sk"), star.dim_campaign))
+
+
 def ab_test_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, then write lift_by_channel and ab_test_results."""
     star_dir = run_folder(spark, "star")
@@ -420,6 +481,16 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.model_comparison(_models(spark, data_dir).scored_test())
 
 
+def exposure_model_backtest(spark: SparkSession, data_dir: str, quarters: tuple[int, ...] = (2, 3, 4)) -> DataFrame:
+    """AUC of both models on each quarter, fitted on the quarters before it; writes the scored rows."""
+    out = run_folder(spark, "backtest")
+    write_table(_features(spark, data_dir), f"{out}/features")
+    features = spark.read.parquet(f"{out}/features")
+    for quarter in quarters:
+        mdl.backtest_quarter(features, quarter).write.mode("append").parquet(f"{out}/scored")
+    return mdl.backtest_report(features, spark.read.parquet(f"{out}/scored"), quarters)
+
+
 def exposure_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' probabilities and classes for every feature row."""
     return _models(spark, data_dir).scored_all().select(

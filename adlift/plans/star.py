@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlift import schemas
-from adlift.operators import attribution, experiments, warehouse
-from adlift.session import shared_dir
+from adlift.operators import attribution, experiments, standards, warehouse
 from adlift.sources.raw import RawTables
 
 
@@ -26,21 +25,11 @@ class StarSchema:
     raw: RawTables
     start: str = "2024-01-01"
     end: str = "2024-12-31"
-    materialize: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, start: str = "2024-01-01",
-                 end: str = "2024-12-31", materialize: bool = False) -> "StarSchema":
-        return cls(spark, RawTables.read(spark, data_dir), start, end, materialize)
-
-    def _built(self, dim: warehouse.Dimension) -> warehouse.Dimension:
-        """With ``materialize``, write each finished dimension once to the
-        checkpoint folder, so later uses read it instead of re-deriving it.
-        (Its key numbering is already checkpointed by the dense ranking.)"""
-        if not self.materialize:
-            return dim
-        shared_dir(self.spark)
-        return warehouse.Dimension(table=dim.table.checkpoint(), quarantine=dim.quarantine)
+                 end: str = "2024-12-31") -> "StarSchema":
+        return cls(spark, RawTables.read(spark, data_dir), start, end)
 
     @cached_property
     def current_purchases(self) -> DataFrame:
@@ -48,15 +37,15 @@ class StarSchema:
 
     @cached_property
     def customers(self) -> warehouse.Dimension:
-        return self._built(warehouse.build_dimension(self.raw.shoppers, schemas.SHOPPERS))
+        return warehouse.build_dimension(self.raw.shoppers, schemas.SHOPPERS)
 
     @cached_property
     def products(self) -> warehouse.Dimension:
-        return self._built(warehouse.build_dimension(self.raw.products, schemas.PRODUCTS))
+        return warehouse.build_dimension(self.raw.products, schemas.PRODUCTS)
 
     @cached_property
     def campaigns(self) -> warehouse.Dimension:
-        return self._built(warehouse.build_dimension(self.raw.campaigns, schemas.CAMPAIGNS))
+        return warehouse.build_dimension(self.raw.campaigns, schemas.CAMPAIGNS)
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -94,6 +83,11 @@ class StarSchema:
         """Current purchases inside the date range, and those outside."""
         return warehouse.dated_purchases(self.current_purchases, self.start, self.end)
 
+    @property
+    def dated_purchases(self) -> DataFrame:
+        """Current purchases inside the date range, with their natural ids and ``date_sk``."""
+        return self._split[0]
+
     @property
     def quarantined_purchases(self) -> DataFrame:
         return self._split[1]
@@ -116,10 +110,30 @@ class StarSchema:
         pairs = warehouse.look_up_key(pairs, self.dim_customer, "customer_id", "customer_sk")
         return warehouse.look_up_key(pairs, self.dim_campaign, "campaign_id", "campaign_sk")
 
+    def reached_pairs(self) -> DataFrame:
+        """Each known customer and campaign that reached them, once, by natural id."""
+        pairs = attribution.exposed_pairs(self.dated_purchases, "customer_id", "campaign_id").select("customer_id", "campaign_id")
+        return pairs.join(self.customers.rows.select("customer_id"), "customer_id", "left_semi").join(
+            self.campaigns.rows.select("campaign_id"), "campaign_id", "left_semi")
+
     @cached_property
     def fact_with_campaign(self) -> DataFrame:
         return warehouse.fact_with_campaign(self.facts_with("customer_sk", "campaign_sk"), self.dim_campaign)
 
+    def categorised_purchases(self) -> DataFrame:
+        """Purchases inside the date range with their ``day`` and their product's ``category``.
+
+        The category has its standard spelling and is NULL for unknown products.
+        """
+        categories = self.products.rows.select(
+            "product_id", standards.standard_spelling("category", schemas.CATEGORIES).alias("category"))
+        return self.dated_purchases.join(categories, "product_id", "left").withColumn("day", F.to_date("transaction_date"))
+
+    def contents(self) -> dict[str, DataFrame]:
+        """One row per row of each table, without keys: enough to count them."""
+        return {"dim_customer": self.customers.rows, "dim_product": self.products.rows, "dim_campaign": self.campaigns.rows,
+                "dim_date": self.dim_date, "fact_transactions": self.dated_purchases}
+
     def tables(self, numbered: bool = True) -> dict[str, DataFrame]:
         """The five tables; without ``numbered`` the fact has no ``transaction_sk``."""
         return {"dim_customer": self.dim_customer, "dim_product": self.dim_product,

@@ -139,6 +139,18 @@ PURCHASES = TableSpec(
 
 RAW_TABLES = {spec.name: spec for spec in (SHOPPERS, PRODUCTS, CAMPAIGNS, PURCHASES)}
 
+CATEGORIES = ("Electronics", "Apparel", "Grocery", "Home & Garden", "Toys", "Beauty")
+
+# Coded columns and the standard spelling of their values.
+STANDARD_VALUES = {
+    ("shoppers", "gender"): ("M", "F", "Other"),
+    ("shoppers", "loyalty_tier"): ("Bronze", "Silver", "Gold", "Platinum"),
+    ("products", "category"): CATEGORIES,
+    ("campaigns", "target_category"): CATEGORIES,
+    ("campaigns", "channel"): ("display", "search", "social", "email", "sponsored_product"),
+    ("purchases", "channel"): ("online", "in_store", "mobile_app"),
+}
+
 # Default minimum row counts an extract must hold before a daily run.
 MIN_ROWS = {"shoppers": 1000, "products": 100, "campaigns": 5, "purchases": 10000}
 

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +27,7 @@ from adlift import schemas
 from adlift.functions.dates import date_key
 from adlift.functions.ranking import dense_sequence
 from adlift.operators import attribution, experiments
-
-_NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+from adlift.sources.tables import read_if_stored
 
 
 def purchase_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -52,13 +50,8 @@ def stored_purchase_stream(spark: SparkSession, data_dir: str, name: str = "purc
 
 
 def _read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in _NOTHING_STORED:
-            raise
-        return None
-    return df if before is None else df.filter(F.col("batch_id") < before)
+    df = read_if_stored(spark, path)
+    return df if df is None or before is None else df.filter(F.col("batch_id") < before)
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
