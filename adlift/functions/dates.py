@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def date_key(col: Column | str) -> Column:
     """Date or timestamp to the integer day key yyyyMMdd."""
-    return F.date_format(F.to_date(col), "yyyyMMdd").cast("int")
+    day = F.to_date(col)
+    return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
 
 
 def date_from_key(col: Column | str) -> Column:

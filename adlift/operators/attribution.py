@@ -16,6 +16,7 @@ from adlift import schemas
 from adlift.functions.dates import date_from_key
 from adlift.functions.formatting import fixed2_label, money_label, short_name
 from adlift.functions.rounding import round_even
+from adlift.session import shared_dir
 
 REPORT_COLUMNS = [
     "campaign_id", "campaign_name", "channel", "target_category", "budget_usd",
@@ -168,21 +169,21 @@ def top_campaign_display(top: DataFrame) -> DataFrame:
     )
 
 
-def campaign_window_reach(dim_campaign: DataFrame, fact: DataFrame) -> DataFrame:
+def campaign_window_reach(campaigns: DataFrame, purchases: DataFrame) -> DataFrame:
     """Purchases inside each campaign's running window, and the exposed share.
 
-    Fact rows are first counted per day (at most one row per calendar day),
-    so matching days to campaign windows joins two small tables.
+    Purchases are first counted per day and exposing campaign, in one pass. All
+    that follows joins and sums that small table.
     """
-    daily = fact.groupBy("date_sk").agg(F.count(F.lit(1)).alias("_rows")) \
-                .select(date_from_key("date_sk").alias("_day"), "_rows")
-    camp = dim_campaign.select("campaign_sk", "campaign_id", "start_date", "end_date")
-    in_window = (camp.join(F.broadcast(daily),
-                           (F.col("_day") >= F.col("start_date")) & (F.col("_day") <= F.col("end_date")), "inner")
-                 .groupBy("campaign_sk").agg(F.sum("_rows").alias("window_purchases")))
-    exposed = (fact.filter(F.col("ad_exposed") & F.col("campaign_sk").isNotNull())
-               .groupBy("campaign_sk").agg(F.count(F.lit(1)).alias("exposed_purchases")))
-    out = camp.join(in_window, "campaign_sk", "left").join(exposed, "campaign_sk", "left")
+    shared_dir(purchases.sparkSession)
+    campaign = F.when(F.col("ad_exposed"), F.col("campaign_id"))
+    cells = purchases.groupBy("date_sk", campaign.alias("campaign_id")).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    daily = cells.groupBy(date_from_key("date_sk").alias("_day")).agg(F.sum("_rows").alias("_rows"))
+    camp = campaigns.select("campaign_id", "start_date", "end_date")
+    in_window = (camp.join(F.broadcast(daily), F.col("_day").between(F.col("start_date"), F.col("end_date")))
+                 .groupBy("campaign_id").agg(F.sum("_rows").alias("window_purchases")))
+    exposed = cells.where("campaign_id is not null").groupBy("campaign_id").agg(F.sum("_rows").alias("exposed_purchases"))
+    out = camp.join(in_window, "campaign_id", "left").join(exposed, "campaign_id", "left")
     window = F.coalesce(F.col("window_purchases"), F.lit(0)).cast("long")
     hits = F.coalesce(F.col("exposed_purchases"), F.lit(0)).cast("long")
     active = F.when(F.col("end_date") >= F.col("start_date"),

@@ -137,12 +137,37 @@ def welch_t_test(fact: DataFrame, value: str = "total_amount", arm: str = "ad_ex
     x = F.col(value)
     exposed = F.col(arm) == F.lit(True)
     organic = F.col(arm) == F.lit(False)
-    stats = fact.agg(
+    return _welch(fact.agg(
         F.count(F.when(exposed, x)).alias("n_exposed"),
         F.count(F.when(organic, x)).alias("n_organic"),
         F.sum(F.when(exposed, x)).alias("_s1"), F.sum(F.when(organic, x)).alias("_s0"),
         F.var_samp(F.when(exposed, x.cast("double"))).alias("_v1"),
-        F.var_samp(F.when(organic, x.cast("double"))).alias("_v0"))
+        F.var_samp(F.when(organic, x.cast("double"))).alias("_v0")))
+
+
+def customer_arm_sums(purchases: DataFrame, customer: str = "customer_id") -> DataFrame:
+    """Per customer (NULL too) and arm: purchases, order values, their sum and the sum of their squares.
+
+    Both exposure tests follow from these, so the feed is read once. Sums of
+    decimals are exact.
+    """
+    amount = F.col("total_amount")
+    return purchases.groupBy(customer, "ad_exposed").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count(amount).alias("_n"), F.sum(amount).alias("_s"), F.sum(amount * amount).alias("_q"))
+
+
+def welch_from_sums(sums: DataFrame) -> DataFrame:
+    """:func:`welch_t_test` of the purchases behind :func:`customer_arm_sums`."""
+    columns = []
+    for suffix, name, which in (("1", "exposed", F.col("ad_exposed")), ("0", "organic", ~F.col("ad_exposed"))):
+        n, s, q = (F.sum(F.when(which, F.col(c))) for c in ("_n", "_s", "_q"))
+        spread = q.cast("double") - s.cast("double") * s.cast("double") / n
+        columns += [F.coalesce(n, F.lit(0)).alias(f"n_{name}"), s.alias(f"_s{suffix}"),
+                    F.when(n > 1, F.greatest(spread, F.lit(0.0)) / (n - 1)).alias(f"_v{suffix}")]
+    return _welch(sums.where("_n > 0").agg(*columns))
+
+
+def _welch(stats: DataFrame) -> DataFrame:
     n1, n0 = F.col("n_exposed"), F.col("n_organic")
     m1 = F.when(n1 > 0, F.col("_s1").cast("double") / n1)
     m0 = F.when(n0 > 0, F.col("_s0").cast("double") / n0)

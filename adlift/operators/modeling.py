@@ -8,6 +8,7 @@ Exposure depends on the purchase day, so calendar features carry the signal.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlift.functions.ranking import dense_sequence
 from adlift.functions.rounding import round_even
 from adlift.schemas import FEATURES
 from adlift.session import shared_dir
@@ -27,6 +27,8 @@ from adlift.session import shared_dir
 BROADCAST_CODES = 100_000
 #: Training rows are dealt to at most this many partitions, which a driver can still schedule.
 MOST_PARTITIONS = 10_000
+#: Leading bits of a row's hash that say which range it is in; there are at most 2**16 counts per class.
+SPLIT_BITS = 16
 
 ENCODED = {"loyalty_tier": "loyalty_tier_enc", "product_category": "product_category_enc"}
 
@@ -84,35 +86,44 @@ def exposure_features(star_join: DataFrame, encoding: DataFrame) -> DataFrame:
     )
 
 
+def _quotas(sizes: dict, test_size: float) -> dict:
+    """Test rows per class: the whole part of its share, and the rest to the largest fractions."""
+    exact = {label: size * test_size for label, size in sizes.items()}
+    quotas = {label: math.floor(share) for label, share in exact.items()}
+    extra = math.ceil(sum(sizes.values()) * test_size) - sum(quotas.values())
+    for label in sorted(exact, key=lambda c: (quotas[c] - exact[c], c))[:extra]:
+        quotas[label] += exact[label] > quotas[label]
+    return quotas
+
+
 def stratified_split(features: DataFrame, label: str = "label", key: str = "transaction_id",
                      test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Exact, reproducible stratified split into 'train' and 'test'.
 
-    Rows are ordered within their class by a seeded hash of the key (ties
-    broken by the key), numbered with a distributed dense rank, and the
-    first q_c rows of each class go to test. The quotas take floor(0.2 m_c)
-    per class and hand the remaining ceil(0.2 N) - sum(floor) rows, one
-    each, to the classes with the largest fractional parts. The result
-    depends only on the keys and the seed, not on partitioning.
+    In each class the rows with the smallest seeded hashes of their keys (ties
+    by key) go to test, as many as its quota. Rows are only counted per range
+    of hashes; the range that holds a class's last test row is found from those
+    counts, and its rows alone are sorted. The result depends on the keys and
+    the seed, not on partitioning.
     """
-    shuffled = features.select(key, label).withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = dense_sequence(shuffled, [label, "_h", key], "_rank")
-    classes = features.groupBy(label).agg(F.count(F.lit(1)).alias("_m"))
-    total = Window.partitionBy()
-    by_label = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
-    exact = F.col("_m") * F.lit(test_size)
-    quotas = (classes
-              .withColumn("_floor", F.floor(exact))
-              .withColumn("_frac", exact - F.floor(exact))
-              .withColumn("_target", F.ceil(F.sum("_m").over(total) * F.lit(test_size)))
-              .withColumn("_extra", F.col("_target") - F.sum("_floor").over(total))
-              .withColumn("_order", F.row_number().over(Window.orderBy(F.col("_frac").desc(), F.col(label))))
-              .withColumn("_quota", F.col("_floor") + F.when((F.col("_order") <= F.col("_extra")) & (F.col("_frac") > 0), 1).otherwise(0))
-              .withColumn("_offset", F.coalesce(F.sum("_m").over(by_label), F.lit(0)))
-              .select(label, "_quota", "_offset"))
-    split = ranked.join(F.broadcast(quotas), label).withColumn(
-        "split", F.when(F.col("_rank") - F.col("_offset") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")))
-    return split.select(key, F.col(label).cast("int").alias(label), "split")
+    rows = features.select(key, F.col(label).cast("int").alias(label), F.xxhash64(F.lit(seed), F.col(key)).alias("_h"))
+    part = F.shiftright("_h", 64 - SPLIT_BITS)
+    counts = rows.groupBy(label, part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy(label, "part").collect()
+    sizes = {}
+    for row in counts:
+        sizes[row[label]] = sizes.get(row[label], 0) + row.n
+    test = F.lit(False)
+    for value, quota in _quotas(sizes, test_size).items():
+        for row in (r for r in counts if r[label] == value):
+            if quota <= row.n:
+                break
+            quota -= row.n
+        if quota:
+            near = rows.where((F.col(label) == value) & (part == row.part)).select("_h", key).orderBy("_h", key).limit(quota)
+            last, last_key = near.agg(F.max(F.struct("_h", key)).alias("last")).select("last.*").first()
+            below = (F.col("_h") < last) | (F.col("_h") == last) & (F.col(key) <= last_key)
+            test = test | (F.col(label) == value) & below
+    return rows.select(key, label, F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def assemble(features: DataFrame) -> DataFrame:

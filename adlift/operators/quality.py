@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from adlift import schemas
 from adlift.functions.dates import utc_date
+from adlift.operators.standards import extract_ids, foreign_ids
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -98,17 +99,10 @@ def key_violations(raw: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def orphan_keys(current: DataFrame, shoppers: DataFrame, products: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Non-NULL foreign ids on current purchases that match no extract row exactly."""
-    targets = {"customer_id": shoppers, "product_id": products, "campaign_id": campaigns}
-    frames = []
-    for column, extract in targets.items():
-        used = (current.filter(F.col(column).isNotNull())
-                .groupBy(column).agg(F.count(F.lit(1)).alias("row_count")))
-        known = extract.select(column).filter(F.col(column).isNotNull()).distinct()
-        frames.append(used.join(known, column, "left_anti").select(
-            F.lit(column).alias("fk_column"), F.col(column).alias("key_value"), "row_count"))
-    return _union(frames)
+def orphan_keys(raw: dict[str, DataFrame]) -> DataFrame:
+    """Non-NULL foreign ids on purchases that match no extract row exactly, with their rows."""
+    unknown = foreign_ids(raw["purchases"]).join(extract_ids(raw), ["column_name", "value"], "left_anti")
+    return unknown.select(F.col("column_name").alias("fk_column"), F.col("value").alias("key_value"), F.col("rows").alias("row_count"))
 
 
 def _digits(col):
@@ -149,9 +143,12 @@ def type_violations(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def purchase_duplicates(purchases: DataFrame) -> DataFrame:
-    """Transactions delivered more than once: exact re-deliveries versus corrections."""
-    cols = schemas.PURCHASES.column_names
-    versions = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    """Transactions delivered more than once: exact re-deliveries versus corrections.
+
+    Rows of a transaction with the same ``ingested_at`` are copies, so only
+    these two columns are read and shuffled.
+    """
+    versions = purchases.groupBy("transaction_id", "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("_copies").cast("long").alias("deliveries"),
         F.count(F.lit(1)).alias("distinct_versions"),

@@ -31,6 +31,7 @@ def star_schema_load(star: StarSchema, out_dir: str) -> tuple[DataFrame, DataFra
     Returns the table counts (read back from the written tables) and the
     exposure preview of the new fact.
     """
+    star = star.with_stored_purchases()
     for name, df in star.tables().items():
         write_table(df, f"{out_dir}/{name}")
     write_table(star.quarantine, f"{out_dir}/quarantine")
@@ -59,7 +60,8 @@ def ab_test_report_job(star, report_dir: str, alpha: float = 0.05) -> DataFrame:
     """Welch t-test, chi-square test and lift by channel; writes two reports."""
     lift = experiments.lift_by_channel(star.facts, star.dim_campaign)
     csv_sink(lift, f"{report_dir}/lift_by_channel", single_file=True)
-    freq = experiments.customer_frequency(star.facts)
+    shared_dir(star.spark)
+    freq = experiments.customer_frequency(star.facts).checkpoint()
     contingency = experiments.frequency_contingency(freq, experiments.median_frequency(freq))
     report = experiments.ab_test_results(experiments.welch_t_test(star.facts),
                                          experiments.chi_square_test(contingency),
@@ -81,7 +83,8 @@ class ModelReports:
 def exposure_model_job(star, report_dir: str, seed: int = 42) -> ModelReports:
     """Fit both exposure models once, score the holdout and write the reports."""
     spark = star.spark
-    joined = warehouse.model_star_join(star.facts, star.dim_customer, star.dim_date, star.dim_product)
+    shared_dir(spark)
+    joined = warehouse.model_star_join(star.facts, star.dim_customer, star.dim_date, star.dim_product).checkpoint()
     features = spark.read.parquet(_stash(modeling.exposure_features(joined, modeling.label_encoding(joined)),
                                          f"{report_dir}/_features"))
     models = modeling.ExposureModels.fit(features, seed=seed)

@@ -90,7 +90,7 @@ def transaction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase fact, written with its date quarantine; returns the written fact."""
-    star = _star(spark, data_dir)
+    star = _star(spark, data_dir).with_stored_purchases()
     out = run_folder(spark, "fact_transactions")
     write_table(star.fact, f"{out}/fact_transactions")
     write_table(star.quarantined_purchases, f"{out}/quarantine")
@@ -206,7 +206,7 @@ def top_campaign_display(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases inside each campaign's window and the share exposed to it."""
     star = _star(spark, data_dir)
-    return attr.campaign_window_reach(star.dim_campaign, star.facts_with("campaign_sk"))
+    return attr.campaign_window_reach(star.campaigns.rows, star.dated_purchases)
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,9 +349,10 @@ def repeat_purchase_after_exposure(spark: SparkSession, data_dir: str) -> DataFr
 
 def _ab_test_results(star) -> DataFrame:
     shared_dir(star.spark)
-    freq = star.customer_frequency().checkpoint()
+    sums = exp.customer_arm_sums(star.dated_purchases).checkpoint()
+    freq = star.keyed_customers(sums).checkpoint()
     contingency = exp.frequency_contingency(freq, exp.median_frequency(freq))
-    return exp.ab_test_results(exp.welch_t_test(star.facts_with()), exp.chi_square_test(contingency),
+    return exp.ab_test_results(exp.welch_from_sums(sums), exp.chi_square_test(contingency),
                                exp.frequency_by_arm(freq))
 
 
@@ -526,7 +527,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign ids on current purchases that match no extract row."""
     raw = RawTables.read(spark, data_dir)
-    return qa.orphan_keys(wh.conform_purchases(raw.purchases), raw.shoppers, raw.products, raw.campaigns)
+    return qa.orphan_keys(raw.as_dict() | {"purchases": wh.conform_purchases(raw.purchases)})
 
 
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlift import schemas
 from adlift.operators import attribution, experiments, standards, warehouse
+from adlift.session import shared_dir
 from adlift.sources.raw import RawTables
 
 
@@ -35,6 +36,13 @@ class StarSchema:
     def current_purchases(self) -> DataFrame:
         return warehouse.conform_purchases(self.raw.purchases)
 
+    def with_stored_purchases(self) -> "StarSchema":
+        """This star with the current purchases stored, so that the fact and its quarantine share one pass over the feed."""
+        shared_dir(self.spark)
+        star = StarSchema(self.spark, self.raw, self.start, self.end)
+        star.current_purchases = self.current_purchases.checkpoint()
+        return star
+
     @cached_property
     def customers(self) -> warehouse.Dimension:
         return warehouse.build_dimension(self.raw.shoppers, schemas.SHOPPERS)
@@ -100,7 +108,10 @@ class StarSchema:
 
     def customer_frequency(self) -> DataFrame:
         """Purchases per (customer, arm), counted before the customer's key is looked up."""
-        counts = experiments.customer_frequency(self._split[0], "customer_id")
+        return self.keyed_customers(experiments.customer_frequency(self.dated_purchases, "customer_id"))
+
+    def keyed_customers(self, counts: DataFrame) -> DataFrame:
+        """Counts per customer id and arm, with the customer's key; unknown customers are left out."""
         keyed = warehouse.look_up_key(counts, self.dim_customer, "customer_id", "customer_sk")
         return keyed.filter(F.col("customer_sk").isNotNull()).select("customer_sk", "ad_exposed", "txn_count")
 
