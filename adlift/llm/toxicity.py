@@ -28,8 +28,9 @@ from adlift.llm import logistic
 from adlift.llm.tokens import inside, join_hashes, slices, split_words
 from adlift.session import run_folder
 
-#: At most so many labelled texts are used, those with the smallest key hashes.
-LABELLED_TEXTS = 20_000
+#: At most so many labelled texts are used, those with the smallest key hashes, and of these the first that have
+#: so many bytes together. The models hold their word pairs, so this bounds what every task gets.
+LABELLED_TEXTS, LABELLED_BYTES = 8_000, 20 << 20
 #: Off each count of words before a word, and off each count of a pair. One word before it says little of a
 #: word alone; the pair tells it.
 DISCOUNT, PAIR_DISCOUNT = 1.5, 0.75
@@ -165,7 +166,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: str, key: str =
 
     Learns from rows of ``labels`` (``key`` and ``label``, 1 for toxic and 0
     for ordinary) where the SQL condition ``training`` on the key holds, at most
-    ``labelled_texts`` of them. Returns ``key``, ``training`` and ``score``.
+    ``labelled_texts`` of them and ``LABELLED_BYTES`` of text. Returns ``key``, ``training`` and ``score``.
     Null and blank texts get the score of a text that says nothing either way.
     Without labels of both kinds every text has the share of toxic labels.
     """
@@ -177,10 +178,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: str, key: str =
     half = F.pmod(F.hash("_key", F.lit(7)), F.lit(2))
     stored = f"{run_folder(docs.sparkSession, 'labelled')}/texts"
     (docs.join(F.broadcast(known), F.col(key) == F.col("_key"))
-     .select("text", "toxic", half.alias("half"))
+     .select("text", "toxic", half.alias("half"), F.octet_length("text").alias("size"), F.xxhash64("_key").alias("place"))
      .withColumn("kind", F.col("toxic").cast("int") + 2 * F.col("half"))
      .write.option("compression", "zstd").parquet(stored))
     labelled = docs.sparkSession.read.parquet(stored)
+    sizes = labelled.select("place", F.coalesce("size", F.lit(0)).alias("size")).orderBy("place").toArrow()
+    within = np.cumsum(sizes["size"].to_numpy()) <= LABELLED_BYTES
+    if not within.all():
+        labelled = labelled.where(F.col("place") < int(sizes["place"][int(within.sum())].as_py()))
     pairs = _pair_counts(labelled).toArrow()
     seen, models = [], learn_models(pairs)
     for half, name in enumerate(("first", "second")):
