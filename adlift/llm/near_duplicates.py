@@ -133,12 +133,12 @@ def _first_shared_band(a: str, b: str) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+    """The pairs ``a``, ``b``, with their other columns, whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(right, "b").join(left, "a")
-            .where(100 * shared >= 100 * SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+            .where(100 * shared >= 100 * SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select(pairs.columns))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,11 +192,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     first, second = rest.toDF("band", "a", "of_a", "sketch_a"), rest.toDF("band_b", "b", "of_b", "sketch_b")
     pairs = first.join(second, (F.col("band") == F.col("band_b")) & (F.col("of_a") < F.col("of_b"))
                        & _may_be_similar("sketch_a", "sketch_b")
-                       & (_short(F.col("band")) == _first_shared_band("sketch_a", "sketch_b"))).select("a", "b").distinct()
-    groups = connected_components(links.union(_confirmed(pairs, sets)))
+                       & (_short(F.col("band")) == _first_shared_band("sketch_a", "sketch_b"))).select("a", "b", "of_a", "of_b").distinct()
+    # These links join whole groups, so the second search is over groups and is often not needed at all.
+    between = _confirmed(pairs, sets).select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct().checkpoint()
 
     named = distinct.select("digest_a", "digest_b", "n_shingles", F.col("id").alias("node")).join(groups, "node", "left")
     named = named.select("digest_a", "digest_b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    if not between.isEmpty():
+        joined = connected_components(between).toDF("component_id", "whole")
+        named = named.join(joined, "component_id", "left").withColumn("component_id", F.coalesce("whole", "component_id")).drop("whole")
     found = sketched.select("id", "n_shingles", "digest_a", "digest_b").join(
         named, ["digest_a", "digest_b", "n_shingles"], "left")
     group = F.coalesce("component_id", "id")
