@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlift.llm.tokens import slices
+from adlift.llm.tokens import release_memory, slices
 
 CAPACITY = 4096
 END_ID = 1
@@ -177,6 +177,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> Dat
     schema = spread.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
 
     def pack(group: tuple, table: pa.Table) -> pa.Table:
+        release_memory()
         sequence, offset = place(table["length"].to_numpy(), capacity)
         return (table.append_column("sequence_id", pa.array(sequence + (group[0].as_py() << 32)))
                 .append_column("offset", pa.array(offset)))

@@ -32,7 +32,7 @@ from pyspark.sql.types import LongType, StructType
 
 from adlift.llm.blocks import block_count, ordered_blocks
 from adlift.llm.lookups import REQUEST, answered, read_answers, requests
-from adlift.llm.tokens import inside, split_words, window_hashes
+from adlift.llm.tokens import inside, release_memory, split_words, window_hashes
 
 #: Differences of members of COVER give every remainder modulo PERIOD.
 PERIOD, COVER = 7, (0, 1, 3)
@@ -132,6 +132,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return requests(block[0].as_py(), keys, count, None, WINDOWS)
 
     def remove(_: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         passages = Passages(table, key, text, width)
         gone = passages.repeated(answers)
         first = passages.first

@@ -9,6 +9,7 @@ the record batch size: a slice holds one text or at most ``SLICE_BYTES``.
 
 from __future__ import annotations
 
+import ctypes
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -136,9 +137,21 @@ def inside(first: np.ndarray, width: int) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first[:-1] - begin, count)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker outlives its task. What the task has freed would otherwise
+    stay with the idle worker and add to the executor's memory in later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part has one text or ``limit`` bytes."""
+    """Cut record batches so that each part has one text or ``limit`` bytes; releases memory after the last."""
     for batch in batches:
         size = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), np.int64)
         part = np.cumsum(size) // limit
@@ -146,3 +159,4 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    release_memory()
