@@ -23,11 +23,27 @@ from adlift.session import shared_dir
 #: Text per packing group. Pieces carry their token ids here, so groups are smaller than for lengths alone.
 GROUP_BYTES = 16 << 20
 
+#: Columns that stages read. Others are carried along as one, so their names can't clash with a stage's own.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _carried(docs: DataFrame) -> DataFrame:
+    others = [c for c in docs.columns if c not in DOCUMENT]
+    return docs.select(*DOCUMENT, F.struct(*others).alias("_others")) if others else docs
+
+
+def _restored(result: DataFrame, columns: list[str]) -> DataFrame:
+    return result.select([F.col(c) if c in DOCUMENT else F.col("_others")[c].alias(c) for c in columns])
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules of their language."""
+    """Drop documents that fail the quality rules of their language.
+
+    Null and blank texts have too few words and go. Every row is judged by
+    itself, repeated ones too. No documents give none.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return judge_quality(docs, labels, whole_rows=True).where("kept").select(docs.columns)
+    return _restored(judge_quality(_carried(docs), labels, whole_rows=True).where("kept"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +57,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that an earlier document has; drop texts with nothing left."""
-    shorter = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    shorter = remove_repeated_passages(_carried(docs)).where("n_removed = 0 or n_removed < n_words")
+    return _restored(shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +73,11 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents and their places in full-length sequences."""
+    """Token ids of all documents and their places in full-length sequences.
+
+    Null and blank texts are an end token each. Repeated rows are packed each
+    time. No documents give no pieces.
+    """
     return pack_pieces(token_pieces(docs, default_tokenizer()), group_count(docs, group_bytes=GROUP_BYTES))
 
 
