@@ -12,7 +12,8 @@ distance of the centre, and every vector that can have a link there searches it.
 So no link in a group of near copies is missed, however many lists the group
 fills. The outer list holds the rest. In many dimensions nearly every vector
 could have a link there, but links hardly ever lead far; so a vector searches
-the outer lists of its ``PROBES`` closest centres.
+the outer lists of its ``PROBES`` closest centres. If only one of two linked
+vectors searches the other's list, the link counts at both all the same.
 
 A long list is searched in blocks, so that no task holds more than two of them,
 however many vectors are alike. Equal vectors are one node that remembers how
@@ -115,6 +116,13 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
+def _list_keys(searched: pa.ChunkedArray, lists: int) -> np.ndarray:
+    """One number for each row and list that the row's vector searches."""
+    searched = searched.combine_chunks()
+    row = np.repeat(np.arange(len(searched)), searched.value_lengths().to_numpy())
+    return row * lists + searched.flatten().to_numpy()
+
+
 def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Just enough of the links to connect what they connect."""
     parent: dict = {}
@@ -202,20 +210,23 @@ def _links(vectors: DataFrame, index: VectorIndex, cosine: float, probes: int) -
               .mapInArrow(assign, "node long, copies long, u array<double>, home int, searched array<int>").checkpoint())
     blocks = placed.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     listed = (placed.withColumn("list", F.col("home")).join(F.broadcast(blocks), "list")
-              .select("list", F.pmod(F.hash("node"), F.col("blocks")).alias("block"), "node", "copies", "u"))
+              .select("list", F.pmod(F.hash("node"), F.col("blocks")).alias("block"), "node", "copies", "u", "searched"))
     # Every searching vector meets every block of its lists; searchers come in blocks of their own.
-    searching = (placed.select("node", "u", F.explode("searched").alias("list")).join(F.broadcast(blocks), "list")
+    searching = (placed.select("node", "copies", "home", "u", F.explode("searched").alias("list")).join(F.broadcast(blocks), "list")
                  .withColumn("turn", F.pmod(F.hash("node", F.lit(1)), F.col("blocks") * 2))
                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     turns = blocks.select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") * 2 - 1)).alias("turn"))
     listed = listed.join(F.broadcast(turns), "list")
 
+    lists = 2 * len(index.lists)
+
     def search(group: tuple, searchers: pa.Table, listed: pa.Table) -> pa.Table:
         number = group[0].as_py()
         theirs, ours = _matrix(searchers["u"]), _matrix(listed["u"])
         who, what = searchers["node"].to_numpy(), listed["node"].to_numpy()
-        copies = listed["copies"].to_numpy()
-        total, links = np.zeros(len(who), np.int64), []
+        copies, their_copies = listed["copies"].to_numpy(), searchers["copies"].to_numpy()
+        home, answering = searchers["home"].to_numpy().astype(np.int64), _list_keys(listed["searched"], lists)
+        total, back, links = np.zeros(len(who), np.int64), np.zeros(len(what), np.int64), []
         if len(who) and len(ours):
             codes = index.encode(ours, number)
             limit = (index.reach + index.errors(ours, codes, number)) ** 2
@@ -225,15 +236,19 @@ def _links(vectors: DataFrame, index: VectorIndex, cosine: float, probes: int) -
             near = maybe[:, some] & (theirs[a:a + 256] @ ours[some].T >= cosine) & (who[a:a + 256, None] != what[some])
             total[a:a + 256] = near @ copies[some]
             if near.any():
+                one, other = np.nonzero(near)
+                unseen = ~np.isin(some[other] * lists + home[a + one], answering)
+                np.add.at(back, some[other[unseen]], their_copies[a + one[unseen]])
                 links.append(_connecting(near, who[a:a + 256], what[some]))
         a, b = (np.concatenate([x[i] for x in links] or [np.zeros(0, np.int64)]) for i in (0, 1))
         a, b = _spanning(a, b)
-        some = total > 0
-        return pa.table({"node": np.concatenate([who[some], a]),
+        counted, nodes = np.concatenate([total, back]), np.concatenate([who, what])
+        some = counted > 0
+        return pa.table({"node": np.concatenate([nodes[some], a]),
                          "other": pa.array([None] * int(some.sum()) + b.tolist(), pa.int64()),
-                         "links": np.concatenate([total[some], np.zeros(len(a), np.int64)])})
+                         "links": np.concatenate([counted[some], np.zeros(len(a), np.int64)])})
 
     keys = ["list", "block", "turn"]
-    members = listed.select(*keys, "node", "copies", "u").toDF(*keys, "node", "copies", "u")
-    return (searching.select(*keys, "node", "u").groupBy(*keys).cogroup(members.groupBy(*keys))
+    members = listed.select(*keys, "node", "copies", "u", "searched").toDF(*keys, "node", "copies", "u", "searched")
+    return (searching.select(*keys, "node", "copies", "home", "u").groupBy(*keys).cogroup(members.groupBy(*keys))
             .applyInArrow(search, "node long, other long, links long"))

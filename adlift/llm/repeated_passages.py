@@ -119,7 +119,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         raise ValueError(f"width must be at least {2 * PERIOD} words")
     docs = docs.drop("n_words", "n_removed")
     count = block_count(docs, text)
-    blocks = ordered_blocks(docs, key, count)
+    blocks = ordered_blocks(docs, key, count, text)
     schema = StructType(docs.schema.fields).add("n_words", LongType()).add("n_removed", LongType())
     joint = None if separator is None else separator.encode()
 

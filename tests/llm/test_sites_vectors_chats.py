@@ -36,6 +36,20 @@ def test_large_group_of_near_copies_has_all_its_links(spark):
     assert [out[500 + i].n_links for i in range(2000)] == want.tolist()
 
 
+def test_links_found_from_one_end_count_at_both(spark, monkeypatch):
+    """Pairs made up for the test, far from all centres, that search few lists."""
+    monkeypatch.setattr(near_vectors, "LIST_SIZE", 20)
+    rng = np.random.default_rng(8)
+    one = rng.normal(size=(1500, 16))
+    rows = np.concatenate([one, one + rng.normal(scale=0.2, size=one.shape)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    out = {r.vec_id: r.n_links for r in near_vectors.near_vector_groups(df, probes=3).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95) & ~np.eye(len(rows), dtype=bool)
+    lone = [i for i in range(1500) if linked[i].sum() == linked[i + 1500].sum() == 1 and linked[i, i + 1500]]
+    assert len(lone) > 500 and all(out[i] == out[i + 1500] for i in lone)
+
+
 def test_sites_with_few_labels_stay_near_the_whole(spark):
     rows = [("good.example", "a", i % 20 != 0) for i in range(400)] + [("bad.example", "a", i % 20 == 0) for i in range(400)]
     rows.append(("new.example", "a", False))

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from adlift.llm import backoff_model, mixing, near_duplicates, packing, quality_rules, repeated_passages, toxicity
+from adlift.llm import backoff_model, blocks, mixing, near_duplicates, packing, quality_rules, repeated_passages, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, component_id string"
 
@@ -61,6 +61,17 @@ def test_repeated_passages_equal_brute_force(docs, texts, monkeypatch):
     assert all(whole[i].text == t for i, t in enumerate(texts) if not want[i][1])
 
 
+def test_long_neighbours_are_cut_by_bytes(spark):
+    """Rows made up for the test: a hundred long texts with neighbouring keys among short ones."""
+    docs = spark.range(4000).select("id", F.expr("repeat('x', if(id between 700 and 799, 20000, 50))").alias("text"))
+    count = blocks.block_count(docs, block_bytes=100_000)
+    sizes = blocks.ordered_blocks(docs, "id", count).groupBy("_block").agg(
+        F.sum(F.length("text") + blocks.ROW_BYTES).alias("size"), F.min("id").alias("low"), F.max("id").alias("high"))
+    found = sizes.orderBy("_block").collect()
+    assert max(r.size for r in found) <= 200_000
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     sets = []
     for text in texts:
