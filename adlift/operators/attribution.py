@@ -84,10 +84,11 @@ def last_touch_attribution(fact: DataFrame, dim_campaign: DataFrame) -> DataFram
                     .groupBy("campaign_sk")
                     .agg(F.count(F.lit(1)).alias("attributed_transactions"),
                          F.sum("total_amount").alias("_revenue")))
-    return _last_touch_report(per_campaign, dim_campaign)
+    return last_touch_report(per_campaign, dim_campaign)
 
 
-def _last_touch_report(per_campaign: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+def last_touch_report(per_campaign: DataFrame, dim_campaign: DataFrame) -> DataFrame:
+    """The last-touch report from each campaign's ``attributed_transactions`` and ``_revenue``."""
     joined = per_campaign.join(_complete_campaigns(dim_campaign), "campaign_sk", "inner")
     credited = joined.select(
         *schemas.CAMPAIGN_ATTRIBUTES, "attributed_transactions",
@@ -141,7 +142,7 @@ def attribution_from_pairs(pairs: DataFrame, dim_campaign: DataFrame) -> DataFra
     """The report of both models from :func:`exposed_pairs`."""
     per_campaign = (pairs.filter(F.col("campaign_sk").isNotNull()).groupBy("campaign_sk")
                     .agg(F.sum("purchases").alias("attributed_transactions"), F.sum("revenue").alias("_revenue")))
-    return attribution_results(_last_touch_report(per_campaign, dim_campaign), linear_from_pairs(pairs, dim_campaign))
+    return attribution_results(last_touch_report(per_campaign, dim_campaign), linear_from_pairs(pairs, dim_campaign))
 
 
 def top_campaigns(results: DataFrame, k: int = 5) -> DataFrame:

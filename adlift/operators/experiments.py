@@ -35,10 +35,14 @@ def exposure_summary(fact: DataFrame) -> DataFrame:
     Money is summed exactly and rounded half away from zero to 2 places;
     the average is the exact sum over the non-NULL count, rounded the same.
     """
-    grouped = fact.groupBy("ad_exposed").agg(
+    return summary_from_sums(fact.groupBy("ad_exposed").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("total_amount").alias("_sum"),
-        F.count("total_amount").alias("_n"))
+        F.count("total_amount").alias("_n")))
+
+
+def summary_from_sums(grouped: DataFrame) -> DataFrame:
+    """The exposure summary from each arm's ``txn_count``, exact ``_sum`` and non-NULL count ``_n``."""
     avg = F.when(F.col("_n") > 0, F.round(F.col("_sum") / F.col("_n").cast("decimal(20,0)"), 2))
     return grouped.select(
         "ad_exposed", "txn_count",

@@ -191,3 +191,35 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy(F.col("source_table"), F.col("reason")).agg(
         F.count(F.lit(1)).alias("rejected_rows"),
         F.count_distinct("natural_key").alias("rejected_keys"))
+
+
+#: Columns whose filled share the feed watch follows.
+WATCHED_COLUMNS = ("customer_id", "product_id", "quantity", "total_amount", "channel", "ad_exposed")
+
+
+def feed_health_watch(purchases: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Rows and filled columns of the feed per arrival day, against the four same weekdays before.
+
+    ``expected`` is the median of the values 7, 14, 21 and 28 days earlier, and
+    ``alert`` marks values that differ from it by more than ``tolerance`` of it.
+    Days without rows are listed too: their count is 0 and their shares are
+    NULL. ``campaign_id`` is watched among exposed rows only. Rows without an
+    arrival time are on no day. The feed is read once, for one row per day.
+    """
+    daily = purchases.groupBy(utc_date("ingested_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("ad_exposed").alias("exposed"),
+        F.count_if(F.col("ad_exposed") & F.col("campaign_id").isNotNull()).alias("campaign_id"),
+        *(F.count(c).alias(c) for c in WATCHED_COLUMNS)).where("arrival_day is not null")
+    days = daily.agg(F.min("arrival_day").alias("a"), F.max("arrival_day").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("arrival_day"))
+    shares = [F.struct(F.lit(c).alias("metric"), (F.col(c) / F.nullif(F.col(whole), F.lit(0))).alias("value"))
+              for c, whole in [*((c, "rows") for c in WATCHED_COLUMNS), ("campaign_id", "exposed")]]
+    count = F.struct(F.lit("rows").alias("metric"), F.coalesce("rows", F.lit(0)).cast("double").alias("value"))
+    metrics = days.join(daily, "arrival_day", "left").select("arrival_day", F.inline(F.array(count, *shares)))
+    later = F.explode(F.array(*(F.lit(7 * week) for week in (1, 2, 3, 4))))
+    usual = (metrics.select("arrival_day", "metric", "value", later.alias("days"))
+             .groupBy(F.date_add("arrival_day", F.col("days")).alias("arrival_day"), "metric")
+             .agg(F.count("value").alias("n"), F.median("value").alias("expected")).where("n = 4").drop("n"))
+    return metrics.join(usual, ["arrival_day", "metric"], "left").select(
+        "arrival_day", "metric", "value", "expected",
+        (F.abs(F.col("value") - F.col("expected")) > tolerance * F.col("expected")).alias("alert"))

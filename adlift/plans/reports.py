@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adlift import schemas
 from adlift.operators import attribution as attr
-from adlift.operators import audiences, history, lift, standards
+from adlift.operators import audiences, history, journeys, lift, standards
 from adlift.operators import experiments as exp
 from adlift.operators import modeling as mdl
 from adlift.operators import quality as qa
@@ -28,6 +28,7 @@ from adlift.sources import csv_io
 from adlift.sources.raw import RawTables, table_path
 from adlift.sources.tables import append_once, sql_scan, write_table
 from adlift.streaming import purchases as stream
+from adlift.streaming.totals import PurchaseTotals
 
 
 def _star(spark: SparkSession, data_dir: str) -> StarSchema:
@@ -233,6 +234,19 @@ def campaign_profit(spark: SparkSession, data_dir: str) -> DataFrame:
                                 star.dim_product)
 
 
+def journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase shared among the campaigns that recently reached its buyer."""
+    star = _star(spark, data_dir)
+    return journeys.journey_attribution(star.facts_with("customer_sk", "campaign_sk"), star.dim_campaign)
+
+
+def new_to_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers each campaign won for brands that they hadn't bought before."""
+    star = _star(spark, data_dir)
+    return journeys.new_to_brand_report(star.facts_with("customer_sk", "product_sk", "campaign_sk"), star.dim_product,
+                                        star.dim_campaign)
+
+
 def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that each pair of campaigns both reached."""
     return audiences.campaign_overlap(_star(spark, data_dir).reached_pairs())
@@ -545,6 +559,11 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.arrival_lag_profile(RawTables.read(spark, data_dir).purchases)
 
 
+def feed_health_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival days on which the feed came short, swollen or with emptied columns."""
+    return qa.feed_health_watch(RawTables.read(spark, data_dir).purchases)
+
+
 def exposure_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure flag against campaign id on current purchases."""
     raw = RawTables.read(spark, data_dir)
@@ -595,14 +614,20 @@ def purchase_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.purchase_stream_load(*_stream_log(spark, data_dir))
 
 
+def _live_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PurchaseTotals, str]:
+    root = run_folder(spark, "purchase_totals")
+    return stream.stored_purchase_stream(spark, data_dir), PurchaseTotals(spark, f"{root}/totals"), f"{root}/checkpoint"
+
+
 def streaming_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure summary kept current by the purchase stream."""
-    return stream.streaming_exposure_summary(*_stream_log(spark, data_dir))
+    return stream.streaming_exposure_summary(*_live_totals(spark, data_dir))
 
 
 def streaming_last_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-touch campaign revenue kept current by the purchase stream."""
-    return stream.streaming_last_touch_revenue(*_stream_log(spark, data_dir))
+    source, totals, checkpoint = _live_totals(spark, data_dir)
+    return stream.streaming_last_touch_revenue(source, totals, _star(spark, data_dir).dim_campaign, checkpoint)
 
 
 def daily_purchases_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ deliveries change nothing, corrections replace older versions, an older
 version arriving late never overwrites a newer one, and late rows are never
 dropped. Progress lives in the streaming checkpoint; a batch replayed after
 a failure overwrites only its own log partition, so a restart neither loses
-nor double-counts rows. Per-batch work is proportional to the batch, not to
-the table.
+nor double-counts rows. Besides its own rows, a batch reads the ids that have
+a key already. The live summaries don't: see ``totals``.
 
 Surrogate keys are assigned when a transaction is first seen: a batch numbers
 its new ids densely after the largest key of the batches before it, so keys
@@ -28,6 +28,7 @@ from adlift.functions.dates import date_key
 from adlift.functions.ranking import dense_sequence
 from adlift.operators import attribution, experiments
 from adlift.sources.tables import read_if_stored
+from adlift.streaming.totals import PurchaseTotals, purchase_changes
 
 
 def purchase_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -177,16 +178,21 @@ def purchase_stream_load(stream: DataFrame, log: PurchaseVersionLog, checkpoint:
     return log.fact()
 
 
-def streaming_exposure_summary(stream: DataFrame, log: PurchaseVersionLog, checkpoint: str) -> DataFrame:
-    """Exposed-versus-organic summary of the current fact, kept current by the stream."""
-    run_available(stream, log.apply_batch, checkpoint)
-    return experiments.exposure_summary(log.fact())
+def streaming_exposure_summary(stream: DataFrame, totals: PurchaseTotals, checkpoint: str) -> DataFrame:
+    """Exposed-versus-organic summary of the current purchases, kept current by the stream's changes."""
+    run_available(purchase_changes(stream), totals.apply_batch, checkpoint)
+    arms = totals.current().groupBy("ad_exposed").agg(
+        F.sum("purchases").alias("txn_count"), F.sum("revenue").alias("_sum"), F.sum("priced").alias("_n"))
+    return experiments.summary_from_sums(arms.withColumn("_sum", F.when(F.col("_n") > 0, F.col("_sum"))))
 
 
-def streaming_last_touch_revenue(stream: DataFrame, log: PurchaseVersionLog, checkpoint: str) -> DataFrame:
-    """Last-touch revenue and ROAS per campaign over the current fact."""
-    run_available(stream, log.apply_batch, checkpoint)
-    report = attribution.last_touch_attribution(log.fact(), log.dim_campaign)
+def streaming_last_touch_revenue(stream: DataFrame, totals: PurchaseTotals, dim_campaign: DataFrame,
+                                 checkpoint: str) -> DataFrame:
+    """Last-touch revenue and ROAS per campaign over the current purchases, kept current by the stream's changes."""
+    run_available(purchase_changes(stream), totals.apply_batch, checkpoint)
+    credited = totals.current().where("ad_exposed").join(dim_campaign.select("campaign_id", "campaign_sk"), "campaign_id")
+    report = attribution.last_touch_report(credited.select(
+        "campaign_sk", F.col("purchases").alias("attributed_transactions"), F.col("revenue").alias("_revenue")), dim_campaign)
     return report.select("campaign_id", "attributed_transactions", "attributed_revenue", "avg_order_value", "roas")
 
 

@@ -1,5 +1,6 @@
 """Streaming loads reach the batch results, whatever the batching, and survive restarts."""
 
+import dataclasses
 import datetime as dt
 import shutil
 
@@ -10,6 +11,7 @@ from adlift.operators import attribution, experiments
 from adlift.plans.star import StarSchema
 from adlift.sources.raw import RawTables
 from adlift.streaming import purchases as stream
+from adlift.streaming.totals import PurchaseTotals
 
 from fixtures import campaign, product, purchase, shopper, write_raw
 
@@ -63,6 +65,10 @@ def _log(spark, star, root):
     return stream.PurchaseVersionLog(spark, str(root), star.dim_customer, star.dim_product, star.dim_campaign)
 
 
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
 def _without_key(df):
     return sorted(tuple(r) for r in df.drop("transaction_sk").collect())
 
@@ -107,18 +113,26 @@ def test_replayed_batch_changes_nothing(spark, setup):
     assert _without_key(log.fact()) == once
 
 
-def test_streaming_summaries_match_batch(spark, setup):
+def test_live_summaries_match_batch_after_every_file_and_restart(spark, setup):
     star, feed_dir, tmp = setup
-    _stage(_files(feed_dir), tmp / "in")
-    source = stream.purchase_stream(spark, str(tmp / "in"), max_files_per_trigger=1)
-    log = _log(spark, star, tmp / "log")
-    summary = stream.streaming_exposure_summary(source, log, str(tmp / "ck"))
-    assert sorted(tuple(r) for r in summary.collect()) == \
-        sorted(tuple(r) for r in experiments.exposure_summary(star.facts).collect())
-    revenue = stream.streaming_last_touch_revenue(source, log, str(tmp / "ck"))
-    batch = attribution.last_touch_attribution(star.facts, star.dim_campaign).select(
-        "campaign_id", "attributed_transactions", "attributed_revenue", "avg_order_value", "roas")
-    assert sorted(tuple(r) for r in revenue.collect()) == sorted(tuple(r) for r in batch.collect())
+    (tmp / "in").mkdir()
+    totals = PurchaseTotals(spark, str(tmp / "totals"))
+    for i, file in enumerate(_files(feed_dir)):
+        shutil.copy(file, tmp / "in" / f"f{i}.parquet")
+        source = stream.purchase_stream(spark, str(tmp / "in"), max_files_per_trigger=1)
+        summary = stream.streaming_exposure_summary(source, totals, str(tmp / "ck"))
+        so_far = StarSchema(spark, dataclasses.replace(star.raw, purchases=spark.read.parquet(str(tmp / "in"))))
+        assert _rows(summary) == _rows(experiments.exposure_summary(so_far.facts))
+    revenue = stream.streaming_last_touch_revenue(source, totals, star.dim_campaign, str(tmp / "ck"))
+    assert _rows(revenue) == _rows(attribution.last_touch_attribution(star.facts, star.dim_campaign).select(revenue.columns))
+
+
+def test_repeated_batch_of_changes_counts_once(spark, tmp_path):
+    totals = PurchaseTotals(spark, str(tmp_path / "totals"))
+    change = spark.createDataFrame([(True, "CAM001", 1, 1, 250)], "ad_exposed boolean, campaign_id string, purchases long, priced long, cents long")
+    for batch in (0, 1, 1):
+        totals.apply_batch(change, batch)
+    assert [(r.purchases, float(r.revenue)) for r in totals.current().collect()] == [(2, 5.0)]
 
 
 def test_lateness_counts(spark, setup):
