@@ -188,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # Pairs with the hub are settled, so only buckets where others differ among themselves are left.
     # Their sketches are compared in the join itself: unlikely pairs never become rows.
     rest = (labelled.where("id <> hub").join(split.where("least <> most").select("band"), "band")
-            .join(known, "id").select("band", "id", "component", "sketch"))
+            .select("band", "id", "component").checkpoint().join(known, "id").select("band", "id", "component", "sketch"))
     first, second = rest.toDF("band", "a", "of_a", "sketch_a"), rest.toDF("band_b", "b", "of_b", "sketch_b")
     pairs = first.join(second, (F.col("band") == F.col("band_b")) & (F.col("of_a") < F.col("of_b"))
                        & _may_be_similar("sketch_a", "sketch_b")
