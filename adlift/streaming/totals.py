@@ -34,9 +34,9 @@ def _newest(_: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) ->
     """Keep the newest version of one purchase; return what that changes in the totals."""
     old = new = state.get if state.exists else None
     for rows in deliveries:
-        for version in rows["delivery"]:
-            if new is None or version["version"] > new[0]:
-                new = tuple(version[c] for c in ("version", "counted", "ad_exposed", "campaign_id", "cents"))
+        for version in zip(*(rows[c].tolist() for c in ("version", "counted", "ad_exposed", "campaign_id", "cents"))):
+            if new is None or version[0] > new[0]:
+                new = (*version[:4], None if pd.isna(version[4]) else int(version[4]))
     if new is not old:
         state.update(new)
         changes = [_change(version, sign) for version, sign in ((old, -1), (new, 1)) if version and version[1]]
@@ -51,11 +51,11 @@ def purchase_changes(stream: DataFrame, start: str = "2024-01-01", end: str = "2
     but replace versions that did.
     """
     counted = F.coalesce(F.to_date("transaction_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
-    delivery = F.struct(F.coalesce(F.unix_micros("ingested_at"), F.lit(-1 << 62)).alias("version"), counted.alias("counted"),
-                        F.coalesce("ad_exposed", F.lit(False)).alias("ad_exposed"), "campaign_id",
-                        (F.col("total_amount") * 100).cast("long").alias("cents"))
-    return (stream.select("transaction_id", delivery.alias("delivery")).groupBy("transaction_id")
-            .applyInPandasWithState(_newest, _CHANGE, _VERSION, "append", GroupStateTimeout.NoTimeout))
+    versions = stream.select("transaction_id", F.coalesce(F.unix_micros("ingested_at"), F.lit(-1 << 62)).alias("version"),
+                             counted.alias("counted"), F.coalesce("ad_exposed", F.lit(False)).alias("ad_exposed"), "campaign_id",
+                             (F.col("total_amount") * 100).cast("long").alias("cents"))
+    return versions.groupBy("transaction_id").applyInPandasWithState(
+        _newest, _CHANGE, _VERSION, "append", GroupStateTimeout.NoTimeout)
 
 
 @dataclass
