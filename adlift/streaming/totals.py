@@ -5,6 +5,9 @@ cluster by transaction id. A newer version takes the replaced one out of the
 totals and puts itself in; a repeated or older delivery changes nothing. So a
 batch costs what its own purchases cost, however long the history is, and each
 batch stores new totals of one row per arm and campaign.
+
+Each purchase delivered costs a call of a Python function. That suits a feed
+that arrives bit by bit; summarise a large history with the batch reports.
 """
 
 from __future__ import annotations
