@@ -1,17 +1,16 @@
 """Live totals over the current version of every purchase, kept from changes alone.
 
-The stream's state holds the newest version of each purchase, spread over the
-cluster by transaction id. A newer version takes the replaced one out of the
-totals and puts itself in; a repeated or older delivery changes nothing. So a
-batch costs what its own purchases cost, however long the history is, and each
-batch stores new totals of one row per arm and campaign.
-
-Each purchase delivered costs a call of a Python function. That suits a feed
-that arrives bit by bit; summarise a large history with the batch reports.
+The stream's state holds the newest version of each purchase, in groups spread
+over the cluster by transaction id. A newer version takes the replaced one out
+of the totals and puts itself in; a repeated or older delivery changes nothing.
+A batch reads and stores only the groups that its purchases belong to, each in
+one call, and leaves new totals of one row per arm and campaign. So a large
+first load takes no more calls than there are groups.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,29 +21,30 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adlift.sources.tables import read_if_stored
 
-#: What the totals need of a purchase; ``cents`` is NULL for an unknown amount.
-_VERSION = "version long, counted boolean, ad_exposed boolean, campaign_id string, cents long"
+#: Groups of purchases in the state. A stream keeps the number it began with.
+GROUPS = 1 << 12
+
 _CHANGE = "ad_exposed boolean, campaign_id string, purchases long, priced long, cents long"
 _SUMS = ("purchases", "priced", "cents")
 
 
-def _change(version: tuple, sign: int) -> tuple:
-    _, _, exposed, campaign, cents = version
-    return exposed, campaign, sign, sign * (cents is not None), sign * (cents or 0)
-
-
 def _newest(_: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one purchase; return what that changes in the totals."""
-    old = new = state.get if state.exists else None
-    for rows in deliveries:
-        for version in zip(*(rows[c].tolist() for c in ("version", "counted", "ad_exposed", "campaign_id", "cents"))):
-            if new is None or version[0] > new[0]:
-                new = (*version[:4], None if pd.isna(version[4]) else int(version[4]))
-    if new is not old:
-        state.update(new)
-        changes = [_change(version, sign) for version, sign in ((old, -1), (new, 1)) if version and version[1]]
-        if changes:
-            yield pd.DataFrame(changes, columns=["ad_exposed", "campaign_id", *_SUMS])
+    """Keep the newest version of each purchase in a group; return what that changes in the totals."""
+    old = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
+    known = len(old[0]) if old else 0
+    versions = pd.concat([*old, *deliveries], ignore_index=True)
+    # Of equal versions the first delivered stays.
+    newest = versions.sort_values("version", ascending=False, kind="stable").drop_duplicates("transaction_id").sort_index()
+    added, dropped = newest[newest.index >= known], versions[:known].drop(newest.index[newest.index < known])
+    if len(added):
+        stored = io.BytesIO()
+        newest.reset_index(drop=True).to_feather(stored, compression="zstd")
+        state.update((stored.getvalue(),))
+        changes = pd.concat([rows[rows["counted"].astype(bool)].assign(sign=sign) for rows, sign in ((dropped, -1), (added, 1))])
+        if len(changes):
+            yield pd.DataFrame({"ad_exposed": changes["ad_exposed"].astype(bool), "campaign_id": changes["campaign_id"], "purchases": changes["sign"],
+                                "priced": changes["sign"] * changes["priced"], "cents": changes["sign"] * changes["cents"]}) \
+                .groupby(["ad_exposed", "campaign_id"], dropna=False, as_index=False).sum()
 
 
 def purchase_changes(stream: DataFrame, start: str = "2024-01-01", end: str = "2024-12-31") -> DataFrame:
@@ -54,11 +54,13 @@ def purchase_changes(stream: DataFrame, start: str = "2024-01-01", end: str = "2
     but replace versions that did.
     """
     counted = F.coalesce(F.to_date("transaction_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
-    versions = stream.select("transaction_id", F.coalesce(F.unix_micros("ingested_at"), F.lit(-1 << 62)).alias("version"),
+    cents = (F.col("total_amount") * 100).cast("long")
+    versions = stream.select(F.pmod(F.xxhash64("transaction_id"), F.lit(GROUPS)).alias("_group"), "transaction_id",
+                             F.coalesce(F.unix_micros("ingested_at"), F.lit(-1 << 62)).alias("version"),
                              counted.alias("counted"), F.coalesce("ad_exposed", F.lit(False)).alias("ad_exposed"), "campaign_id",
-                             (F.col("total_amount") * 100).cast("long").alias("cents"))
-    return versions.groupBy("transaction_id").applyInPandasWithState(
-        _newest, _CHANGE, _VERSION, "append", GroupStateTimeout.NoTimeout)
+                             cents.isNotNull().cast("long").alias("priced"), F.coalesce(cents, F.lit(0)).alias("cents"))
+    return versions.groupBy("_group").applyInPandasWithState(
+        _newest, _CHANGE, "purchases binary", "append", GroupStateTimeout.NoTimeout)
 
 
 @dataclass

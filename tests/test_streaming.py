@@ -157,3 +157,21 @@ def test_compacted_log_keeps_the_fact_and_accepts_later_batches(spark, setup):
         .select("transaction_id").distinct().count()
     small.apply_batch(spark.read.parquet(files[2]), 2)
     assert _without_key(small.fact()) == _without_key(star.fact)
+
+
+def test_live_summary_takes_few_calls_for_a_large_first_load(spark, tmp_path, monkeypatch):
+    """Purchases share groups of state; made-up rows, each delivered twice with another amount."""
+    from adlift.streaming import totals as live
+
+    monkeypatch.setattr(live, "GROUPS", 4)
+    t = [dt.datetime(2024, 3, d, tzinfo=UTC) for d in (2, 3)]
+    for i, amount in enumerate((10, 7)):
+        rows = [purchase(f"T{n:014d}", "C000000001", amount, "CAM001" if n % 2 else None, ingested=t[i]) for n in range(200)]
+        spark.createDataFrame(rows, schemas.PURCHASES.schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        totals = PurchaseTotals(spark, str(tmp_path / "totals"))
+        changes = live.purchase_changes(stream.purchase_stream(spark, str(tmp_path / "in")))
+        calls = []
+        stream.run_available(changes, lambda batch, n: (calls.append(batch.count()), totals.apply_batch(batch, n)), str(tmp_path / "ck"))
+        assert sum(calls) <= 4 * 2
+        assert sorted((r.ad_exposed, r.purchases, float(r.revenue)) for r in totals.current().collect()) == [
+            (False, 100, 100.0 * amount), (True, 100, 100.0 * amount)]
