@@ -1,6 +1,6 @@
 """Exposure models: label encoding, the feature matrix, a stratified split,
-logistic regression and gradient-boosted trees (MLlib), scoring, exact ROC
-AUC, the classification report and feature importance.
+logistic regression and gradient-boosted trees, scoring, exact ROC AUC, the
+classification report and feature importance.
 
 The label is ad exposure, not purchase: every row is already a purchase.
 Exposure depends on the purchase day, so calendar features carry the signal.
@@ -9,17 +9,20 @@ Exposure depends on the purchase day, so calendar features carry the signal.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       LogisticRegression, LogisticRegressionModel)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlift.functions.rounding import round_even
+from adlift.operators import boosting
+from adlift.operators.boosting import BoostedTrees
 from adlift.schemas import FEATURES
 from adlift.session import shared_dir
 
@@ -96,9 +99,9 @@ def _quotas(sizes: dict, test_size: float) -> dict:
     return quotas
 
 
-def stratified_split(features: DataFrame, label: str = "label", key: str = "transaction_id",
-                     test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Exact, reproducible stratified split into 'train' and 'test'.
+def holdout(features: DataFrame, label: str = "label", key: str = "transaction_id",
+            test_size: float = 0.2, seed: int = 42) -> Column:
+    """Whether a row of ``features`` belongs to the test part of the exact, reproducible stratified split.
 
     In each class the rows with the smallest seeded hashes of their keys (ties
     by key) go to test, as many as its quota. Rows are only counted per range
@@ -106,7 +109,8 @@ def stratified_split(features: DataFrame, label: str = "label", key: str = "tran
     counts, and its rows alone are sorted. The result depends on the keys and
     the seed, not on partitioning.
     """
-    rows = features.select(key, F.col(label).cast("int").alias(label), F.xxhash64(F.lit(seed), F.col(key)).alias("_h"))
+    kind, hashed = F.col(label).cast("int"), F.xxhash64(F.lit(seed), F.col(key))
+    rows = features.select(key, kind.alias(label), hashed.alias("_h"))
     part = F.shiftright("_h", 64 - SPLIT_BITS)
     counts = rows.groupBy(label, part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy(label, "part").collect()
     sizes = {}
@@ -121,71 +125,111 @@ def stratified_split(features: DataFrame, label: str = "label", key: str = "tran
         if quota:
             near = rows.where((F.col(label) == value) & (part == row.part)).select("_h", key).orderBy("_h", key).limit(quota)
             last, last_key = near.agg(F.max(F.struct("_h", key)).alias("last")).select("last.*").first()
-            below = (F.col("_h") < last) | (F.col("_h") == last) & (F.col(key) <= last_key)
-            test = test | (F.col(label) == value) & below
-    return rows.select(key, label, F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+            below = (hashed < last) | (hashed == last) & (F.col(key) <= last_key)
+            test = test | (kind == value) & below
+    return F.coalesce(test, F.lit(False))
 
 
-def assemble(features: DataFrame) -> DataFrame:
-    """Add the ``features`` vector in model feature order."""
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
+def stratified_split(features: DataFrame, label: str = "label", key: str = "transaction_id",
+                     test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Every row's key, label and part, 'train' or 'test'; see :func:`holdout`."""
+    test = holdout(features, label, key, test_size, seed)
+    return features.select(key, F.col(label).cast("int").alias(label), F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def canonical_layout(df: DataFrame, key: str = "transaction_id", rows_per_partition: int = 1_000_000) -> DataFrame:
     """Hash-partition on the key and sort within partitions.
 
-    Tree boosting samples split candidates per partition, so its fit depends
-    on how rows are laid out. With this layout the same rows always give the
-    same partitions in the same order, and so the same model. The partition
-    count follows the row count (about ``rows_per_partition`` rows each), not
-    a session setting, so it is the same wherever the rows come from.
+    The same rows then always give the same partitions in the same order. The
+    partition count follows the row count (about ``rows_per_partition`` rows
+    each), not a session setting, so it is the same wherever the rows come from.
     """
     n = min(MOST_PARTITIONS, max(1, -(-df.count() // rows_per_partition)))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
-def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegressionModel:
-    """L2-penalised logistic regression on unscaled features.
+@dataclass
+class LogisticModel:
+    """Coefficients in model feature order, and the intercept."""
 
-    Minimises 0.5 |w|^2 + C * sum(log loss) with C = 1 and a free intercept.
-    MLlib minimises mean(log loss) + regParam/2 |w|^2, so regParam = 1/n
-    gives the same minimiser; standardisation is off so the penalty applies
-    to the raw coefficients.
-    """
-    n = train.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, tol=tol,
-                            regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, family="binomial")
-    return lr.fit(assemble(train))
+    coefficients: np.ndarray
+    intercept: float
+
+
+def _logistic_sums(train: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log loss, its slope and its curvature at ``weights``, the intercept last, summed over the rows."""
+    k = len(weights)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + k + k * k)
+        for batch in batches:
+            *columns, label = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            x = np.stack([*columns, np.ones(len(label))])
+            z = weights @ x
+            chance = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+            total[0] += np.sum(np.logaddexp(0, z) - label * z)
+            total[1:k + 1] += x @ (chance - label)
+            total[k + 1:] += ((x * (chance * (1 - chance))) @ x.T).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["sums"])
 
+    rows = train.select(*[F.col(c).cast("double").alias(c) for c in [*FEATURES, "label"]])
+    total = np.sum([r.sums for r in rows.mapInArrow(add, "sums array<double>").collect()], axis=0)
+    return total[0], total[1:k + 1], total[k + 1:].reshape(k, k)
 
-def fit_boosted(train: DataFrame, trees: int = 100, depth: int = 4, rate: float = 0.1,
-                seed: int = 42) -> GBTClassificationModel:
+
+def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10) -> LogisticModel:
+    """L2-penalised logistic regression on unscaled features.
+
+    Minimises 0.5 |w|^2 + C * sum(log loss) with C = 1 and a free intercept by
+    Newton steps. Each step is one pass over the rows, and few are needed
+    however differently the features are scaled. Rows of one label only give
+    an infinite intercept.
+    """
+    weights = np.zeros(len(FEATURES) + 1)
+    n, ones = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if ones in (0, n):
+        return LogisticModel(weights[:-1], math.inf if ones else -math.inf)
+    weights[-1] = math.log(ones / (n - ones))
+    penalty = np.append(np.ones(len(FEATURES)), 0.0)
+
+    def at(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, slope, curve = _logistic_sums(train, w)
+        return loss + 0.5 * np.sum(penalty * w * w), slope + penalty * w, curve + np.diag(penalty)
+
+    loss, slope, curve = at(weights)
+    for _ in range(max_iter):
+        step = np.linalg.lstsq(curve, slope, rcond=None)[0]
+        # Half of slope * step is what the step can still gain.
+        if slope @ step <= tol * tol * n:
+            break
+        new = at(weights - step)
+        while new[0] > loss * (1 + 1e-12) and np.abs(step).max() > tol:
+            step = step / 2
+            new = at(weights - step)
+        weights, (loss, slope, curve) = weights - step, new
+    # The last digits depend on the order in which rows are added.
+    weights = np.array([float(f"{w:.10g}") for w in weights])
+    return LogisticModel(weights[:-1], float(weights[-1]))
+
+
+def fit_boosted(train: DataFrame, trees: int = 100, depth: int = 4, rate: float = 0.1) -> BoostedTrees:
     """Gradient-boosted trees with log loss."""
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth,
-                        stepSize=rate, seed=seed, lossType="logistic")
-    return gbt.fit(assemble(train))
+    return boosting.fit(train, FEATURES, trees=trees, depth=depth, rate=rate)
 
 
-def logistic_terms(model: LogisticRegressionModel) -> list[tuple[str, float]]:
+def logistic_terms(model: LogisticModel) -> list[tuple[str, float]]:
     """(term, coefficient) pairs: the eleven features, then the intercept."""
-    coefficients = model.coefficients.toArray().tolist()
-    return list(zip(FEATURES, coefficients)) + [("intercept", float(model.intercept))]
+    return list(zip(FEATURES, model.coefficients.tolist())) + [("intercept", float(model.intercept))]
 
 
-def logistic_coefficients(spark, model: LogisticRegressionModel) -> DataFrame:
+def logistic_coefficients(spark, model: LogisticModel) -> DataFrame:
     """The fitted logistic coefficients as a table (twelve rows)."""
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())])
     return spark.createDataFrame(logistic_terms(model), schema)
 
 
-def positive_probability(prediction_column: str = "probability") -> Column:
-    """Probability of class 1 from an MLlib probability vector."""
-    return vector_to_array(F.col(prediction_column))[1]
-
-
-def score(features: DataFrame, logistic: LogisticRegressionModel | None = None,
-          boosted: GBTClassificationModel | None = None) -> DataFrame:
+def score(features: DataFrame, logistic: LogisticModel | None = None,
+          boosted: BoostedTrees | None = None) -> DataFrame:
     """Append ``lr_pred_prob`` and/or ``gb_pred_prob`` (unrounded) and classes at 0.5.
 
     The logistic probability is computed from the fitted coefficients as a
@@ -201,11 +245,8 @@ def score(features: DataFrame, logistic: LogisticRegressionModel | None = None,
         out = out.withColumn("lr_pred_prob", 1.0 / (1.0 + F.exp(-margin))) \
                  .withColumn("lr_predicted", (F.col("lr_pred_prob") > 0.5).cast("int"))
     if boosted is not None:
-        scored = boosted.setProbabilityCol("_gb_probability").setPredictionCol("_gb_prediction") \
-            .setRawPredictionCol("_gb_raw").transform(assemble(out))
-        out = scored.withColumn("gb_pred_prob", positive_probability("_gb_probability")) \
-                    .withColumn("gb_predicted", (F.col("gb_pred_prob") > 0.5).cast("int")) \
-                    .drop("features", "_gb_probability", "_gb_prediction", "_gb_raw")
+        out = out.withColumn("gb_pred_prob", boosted.probability()) \
+                 .withColumn("gb_predicted", (F.col("gb_pred_prob") > 0.5).cast("int"))
     return out
 
 
@@ -306,9 +347,9 @@ def classification_report(predictions: DataFrame, models: dict[str, tuple[str, s
     return frames.orderBy("_order").drop("_order")
 
 
-def feature_importance(spark, model: GBTClassificationModel) -> DataFrame:
+def feature_importance(spark, model: BoostedTrees) -> DataFrame:
     """Impurity importance of each feature in the boosted model, highest first."""
-    values = model.featureImportances.toArray().tolist()
+    values = model.reductions.tolist()
     total = sum(values) or 1.0
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
     rows = [(name, float(v) / total) for name, v in zip(FEATURES, values)]
@@ -336,34 +377,35 @@ def model_comparison(test_scored: DataFrame) -> DataFrame:
 
 @dataclass
 class ExposureModels:
-    """Both fitted models and the split they were trained on."""
+    """Both models, each fitted on the training rows when it is first asked for."""
 
     features: DataFrame
-    split: DataFrame
-    logistic: LogisticRegressionModel
-    boosted: GBTClassificationModel
+    test: Column
 
     @classmethod
-    def fit(cls, features: DataFrame, seed: int = 42, boosted: bool = True, logistic: bool = True) -> "ExposureModels":
-        """Split the rows, then fit each model once on the training part.
-
-        The training rows are laid out canonically and persisted while the
-        models iterate over them.
-        """
-        split = stratified_split(features, seed=seed)
-        rows = features.join(split.select("transaction_id", "split"), "transaction_id")
-        train = canonical_layout(rows.filter(F.col("split") == "train").drop("split")).persist()
+    def fit(cls, features: DataFrame, seed: int = 42) -> "ExposureModels":
+        """Models for the training part of ``features``, which is read once per pass and should be stored."""
+        return cls(features, holdout(features, seed=seed))
+
+    @property
+    def training_rows(self) -> DataFrame:
+        return self.features.where(~self.test)
+
+    @cached_property
+    def logistic(self) -> LogisticModel:
+        train = self.training_rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lr = fit_logistic(train) if logistic else None
-            gb = fit_boosted(train, seed=seed) if boosted else None
+            return fit_logistic(train)
         finally:
             train.unpersist()
-        return cls(features=features, split=split, logistic=lr, boosted=gb)
+
+    @cached_property
+    def boosted(self) -> BoostedTrees:
+        return fit_boosted(self.training_rows)
 
     def test_rows(self) -> DataFrame:
         """Feature rows of the holdout part."""
-        return self.features.join(self.split.filter(F.col("split") == "test").select("transaction_id"),
-                                  "transaction_id")
+        return self.features.where(self.test)
 
     def scored_test(self) -> DataFrame:
         """Holdout rows with both models' probabilities and classes."""
@@ -374,7 +416,7 @@ class ExposureModels:
         return score(self.features, self.logistic, self.boosted)
 
 
-def backtest_quarter(features: DataFrame, quarter: int, seed: int = 42, trees: int = 100) -> DataFrame:
+def backtest_quarter(features: DataFrame, quarter: int, trees: int = 100) -> DataFrame:
     """Score one quarter's rows with models fitted on all earlier quarters.
 
     Returns ``transaction_id``, ``quarter``, ``label`` and both probabilities,
@@ -382,10 +424,10 @@ def backtest_quarter(features: DataFrame, quarter: int, seed: int = 42, trees: i
     reach a fit.
     """
     test = features.where(F.col("quarter") == quarter)
-    train = canonical_layout(features.where(F.col("quarter") < quarter)).persist()
+    train = features.where(F.col("quarter") < quarter).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if train.select("label").distinct().count() == 2:
-            scored = score(test, fit_logistic(train), fit_boosted(train, trees=trees, seed=seed))
+            scored = score(test, fit_logistic(train), fit_boosted(train, trees=trees))
         else:
             scored = test.withColumns({c: F.lit(None).cast("double") for c in ("lr_pred_prob", "gb_pred_prob")})
     finally:

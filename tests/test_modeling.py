@@ -136,3 +136,22 @@ def test_scoring_ignores_partitioning(spark):
     many = sorted(map(tuple, mdl.score(feats.repartition(5), lr, gb).select(cols).collect()))
     assert one == many
     assert all(0.0 <= r[1] <= 1.0 and 0.0 <= r[2] <= 1.0 for r in one)
+
+
+def test_boosted_fit_finds_the_best_split_in_any_layout(spark):
+    """Equal rows in another layout give the same trees, whose first split explains most of all."""
+    feats = _features(spark, n=3000)
+    one, many = (mdl.fit_boosted(feats.repartition(n), trees=3) for n in (1, 5))
+    assert [t.levels for t in one.trees] == [t.levels for t in many.trees]
+    assert all((a.leaves == b.leaves).all() for a, b in zip(one.trees, many.trees))
+    first = one.trees[0]
+    feature, last = first.levels[0][0]
+    pdf = feats.toPandas()
+    labels = 2 * pdf["label"] - 1
+
+    def explained(name, cut):
+        right = pdf[name] > cut
+        return sum(labels[side].sum() ** 2 / side.sum() for side in (right, ~right))
+
+    best = max(explained(name, cut) for name, cuts in zip(FEATURES, one.thresholds) for cut in cuts)
+    assert explained(FEATURES[feature], one.thresholds[feature][last]) == pytest.approx(best)
