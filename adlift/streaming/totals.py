@@ -84,7 +84,8 @@ class PurchaseTotals:
         before = self._stored(batch_id)
         rows = changes if before is None else before.unionByName(changes)
         totals = rows.groupBy("ad_exposed", "campaign_id").agg(*(F.sum(c).alias(c) for c in _SUMS))
-        (totals.coalesce(1).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        # Coalescing instead would add up all partitions in one task, which holds the memory of each until it ends.
+        (totals.repartition(1).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.root))
 
     def current(self) -> DataFrame:

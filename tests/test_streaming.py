@@ -175,3 +175,21 @@ def test_live_summary_takes_few_calls_for_a_large_first_load(spark, tmp_path, mo
         assert sum(calls) <= 4 * 2
         assert sorted((r.ad_exposed, r.purchases, float(r.revenue)) for r in totals.current().collect()) == [
             (False, 100, 100.0 * amount), (True, 100, 100.0 * amount)]
+
+
+def test_totals_are_added_up_in_many_tasks(spark, tmp_path):
+    """One task must not hold the sums of all partitions; the changes are made up."""
+    context, adaptive = spark.sparkContext, spark.conf.get("spark.sql.adaptive.enabled")
+    change = spark.range(0, 100, 1, 3).selectExpr("true AS ad_exposed", "concat('CAM', id) AS campaign_id", "1L AS purchases", "1L AS priced", "id AS cents")
+    totals = PurchaseTotals(spark, str(tmp_path / "totals"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    context.setJobGroup("totals", "one batch")
+    try:
+        totals.apply_batch(change, 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("totals") for s in tracker.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [stage.numTasks for stage in stages]
+    assert totals.current().count() == 100
