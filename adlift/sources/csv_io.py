@@ -18,6 +18,9 @@ from adlift.schemas import TableSpec, spark_type
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+#: Groups of rows that are summed up to compare two tables.
+CHECKED_GROUPS = 1024
+
 
 def _as_text(df: DataFrame) -> DataFrame:
     """Every column as its canonical text (a timestamp's fraction only when non-zero).
@@ -74,20 +77,43 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec | T.StructType | No
 
 
 def _blank_as_null(df: DataFrame) -> DataFrame:
-    return df.select([F.when(F.col(f.name).cast("string") == "", F.lit(None).cast(f.dataType))
-                      .otherwise(F.col(f.name)).alias(f.name) for f in df.schema.fields])
+    return df.select([F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                      else F.col(f.name) for f in df.schema.fields])
+
+
+def _with_group(df: DataFrame) -> DataFrame:
+    """``df`` with two digests of each row and the group of rows that the first one puts it in."""
+    # A digest passes over NULLs, so it also gets where they are.
+    values = [c for name in df.columns for c in (F.col(name), F.isnull(F.col(name)))]
+    return df.withColumns({"_first": F.xxhash64(*values), "_second": F.xxhash64(F.lit(1), *values)}) \
+             .withColumn("_group", F.pmod("_first", F.lit(CHECKED_GROUPS)))
+
+
+def _checksums(df: DataFrame) -> dict[int, tuple]:
+    """Per group of rows, their number and the sums of both digests' halves."""
+    halves = [half for c in ("_first", "_second")
+              for half in (F.col(c).bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(c, 32))]
+    sums = df.groupBy("_group").agg(F.count(F.lit(1)), *(F.sum(half) for half in halves))
+    return {group: tuple(rest) for group, *rest in sums.collect()}
 
 
 def roundtrip_mismatches(original: DataFrame, read_back: DataFrame) -> DataFrame:
     """Rows that differ between two tables as multisets (empty text equals NULL).
 
     Returns one row: ``rows_written``, ``rows_read`` and ``mismatched_rows``
-    (rows of either side without a partner on the other).
+    (rows of either side without a partner on the other). Both tables are first
+    summed up in groups of rows; only groups whose sums differ are shuffled and
+    compared row by row.
     """
-    a = _blank_as_null(original)
-    b = _blank_as_null(read_back.select(original.columns))
-    diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-    counts = (original.agg(F.count(F.lit(1)).alias("rows_written"))
-              .crossJoin(read_back.agg(F.count(F.lit(1)).alias("rows_read")))
-              .crossJoin(diff.agg(F.count(F.lit(1)).alias("mismatched_rows"))))
-    return counts
+    columns = original.columns
+    sides = [_with_group(_blank_as_null(df.select(columns))) for df in (original, read_back)]
+    written, read = (_checksums(side) for side in sides)
+    counts = [F.lit(sum(n for n, *_ in sums.values())).cast("long").alias(name)
+              for sums, name in ((written, "rows_written"), (read, "rows_read"))]
+    differing = [group for group in written.keys() | read.keys() if written.get(group) != read.get(group)]
+    if not differing:
+        return original.sparkSession.range(1).select(*counts, F.lit(0).cast("long").alias("mismatched_rows"))
+    a, b = (side.where(F.col("_group").isin(differing)).select(*columns, F.lit(sign).alias("_sign"))
+            for side, sign in zip(sides, (1, -1)))
+    unmatched = a.unionByName(b).groupBy(columns).agg(F.abs(F.sum("_sign")).alias("_rows"))
+    return unmatched.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("mismatched_rows")).select(*counts, "mismatched_rows")

@@ -39,3 +39,19 @@ def test_t_test_tail_at_very_many_degrees_of_freedom(spark):
 
     p = spark.range(1).select(student_t_two_sided_p(F.lit(2.0), F.lit(5e12))).first()[0]
     assert p == pytest.approx(0.0455003, abs=1e-6)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
+    rows = [("a", None, 1), (None, "a", 1), ("b", "", 2), ("b", None, 2), ("c", "d", None)]
+    table = spark.createDataFrame(rows, "x string, y string, n int")
+    same = roundtrip_mismatches(table, table.orderBy("n").select("n", "y", "x"))
+    assert tuple(same.first()) == (5, 5, 0)
+    assert "Exchange" not in _plan(same)
+    for other, expected in (([("a", None, 1)] * 2 + rows[2:], 2), (rows[:4], 1), (rows + rows[:1], 1), ([], 5),
+                            ([(y, x, n) for x, y, n in rows], 6)):
+        changed = spark.createDataFrame(other, table.schema)
+        assert tuple(roundtrip_mismatches(table, changed).first()) == (5, len(other), expected)
