@@ -135,7 +135,9 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Purchases, customers and revenue by month, region, category and ad channel, with all subtotals.
-#: Rows are summed per customer first, so that the sixteen groupings multiply fewer rows.
+#: A customer must count once in every total. So each customer's first row is marked per month, category, channel and
+#: any mix of them; the marks then only add up, and all groupings come from the few sums in ``cells``. A customer has
+#: one region, which needs no marks of its own.
 DASHBOARD_CUBE = """
 WITH sums AS (
   SELECT d.month, c.region, p.category, coalesce(m.channel, 'organic') AS channel, f.customer_sk,
@@ -146,14 +148,36 @@ WITH sums AS (
   LEFT JOIN dim_product p ON f.product_sk = p.product_sk
   LEFT JOIN dim_campaign m ON f.campaign_sk = m.campaign_sk
   GROUP BY 1, 2, 3, 4, 5
+), marked AS (
+  SELECT *, customer_sk IS NOT NULL AS known,
+         row_number() OVER (PARTITION BY customer_sk ORDER BY month, category, channel) AS any_row,
+         row_number() OVER (PARTITION BY customer_sk, month ORDER BY category, channel) AS in_month,
+         row_number() OVER (PARTITION BY customer_sk, month, category ORDER BY channel) AS in_month_category,
+         row_number() OVER (PARTITION BY customer_sk, category ORDER BY channel, month) AS in_category,
+         row_number() OVER (PARTITION BY customer_sk, category, channel ORDER BY month) AS in_category_channel,
+         row_number() OVER (PARTITION BY customer_sk, channel ORDER BY month, category) AS in_channel,
+         row_number() OVER (PARTITION BY customer_sk, channel, month ORDER BY category) AS in_month_channel
+  FROM sums
+), cells AS (
+  SELECT month, region, category, channel,
+         sum(purchases) AS purchases, sum(exposed_purchases) AS exposed_purchases, sum(revenue) AS revenue,
+         count_if(known) AS in_all, count_if(known AND any_row = 1) AS any_row, count_if(known AND in_month = 1) AS in_month,
+         count_if(known AND in_month_category = 1) AS in_month_category, count_if(known AND in_category = 1) AS in_category,
+         count_if(known AND in_category_channel = 1) AS in_category_channel, count_if(known AND in_channel = 1) AS in_channel,
+         count_if(known AND in_month_channel = 1) AS in_month_channel
+  FROM marked
+  GROUP BY 1, 2, 3, 4
 )
 SELECT month, region, category, channel,
        grouping(month) = 1 AS all_months, grouping(region) = 1 AS all_regions,
        grouping(category) = 1 AS all_categories, grouping(channel) = 1 AS all_channels,
        sum(purchases) AS purchases, sum(exposed_purchases) AS exposed_purchases,
-       count(DISTINCT customer_sk) AS customers,
+       CASE 4 * grouping(month) + 2 * grouping(category) + grouping(channel)
+         WHEN 0 THEN sum(in_all) WHEN 1 THEN sum(in_month_category) WHEN 2 THEN sum(in_month_channel) WHEN 3 THEN sum(in_month)
+         WHEN 4 THEN sum(in_category_channel) WHEN 5 THEN sum(in_category) WHEN 6 THEN sum(in_channel) ELSE sum(any_row)
+       END AS customers,
        CAST(coalesce(sum(revenue), 0) AS DECIMAL(22, 2)) AS revenue
-FROM sums
+FROM cells
 GROUP BY CUBE(month, region, category, channel)
 """
 

@@ -1,5 +1,8 @@
 """Counts beyond 64 bits when multiplied, folder feeds and ambiguous hours."""
 
+import datetime as dt
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from adlift.operators import experiments
 from adlift.plans import reports
 from adlift.sources.csv_io import csv_scan, csv_sink, roundtrip_mismatches
 
+from fixtures import campaign, product, purchase, shopper, write_raw
+
 
 def test_chi_square_with_cells_of_four_billion(spark):
     cells = [(True, True, 4_000_000_000), (True, False, 4_000_000_100), (False, True, 4_000_000_000), (False, False, 4_000_000_000)]
@@ -55,3 +60,30 @@ def test_equal_tables_are_compared_without_shuffling_their_rows(spark):
                             ([(y, x, n) for x, y, n in rows], 6)):
         changed = spark.createDataFrame(other, table.schema)
         assert tuple(roundtrip_mismatches(table, changed).first()) == (5, len(other), expected)
+
+
+def test_cube_counts_customers_once_without_copying_their_rows(spark, tmp_path):
+    """Customers buy in several months, categories and channels; all rows are made up."""
+    days = [dt.datetime(2024, m, 5) for m in (1, 2, 3)]
+    shoppers = [shopper(f"C{i:09d}", region=("North", None, "South")[i % 3]) for i in range(7)]
+    products = [product(f"P{i:09d}", category=("Toys", "Beauty", None)[i]) for i in range(3)]
+    campaigns = [campaign("CAM001", "A", "search", "Toys", 10), campaign("CAM002", "B", None, "Toys", 10)]
+    purchases = [purchase(f"T{n:014d}", None if n % 11 == 0 else f"C{n * n % 8:09d}", n, (None, "CAM001", "CAM002")[n // 3 % 3],
+                          pid=f"P{n // 5 % 4:09d}", day=days[n // 7 % 3]) for n in range(120)]
+    folder = write_raw(spark, tmp_path, shoppers, products, campaigns, purchases)
+    region = {s[0]: s[3] for s in shoppers}
+    category = {p[0]: p[2] for p in products}
+    expected = {}
+    for _, customer, pid, day, *_, amount, _, campaign_id, exposed, _ in purchases:
+        whole = (day.month, region.get(customer), category.get(pid), "search" if campaign_id == "CAM001" else "organic")
+        for total in itertools.product((False, True), repeat=4):
+            cell = expected.setdefault((*(None if t else v for t, v in zip(total, whole)), *total), [0, 0, set(), 0])
+            cell[0] += 1
+            cell[1] += exposed
+            cell[2] |= {customer} & region.keys()
+            cell[3] += amount
+    cube = reports.dashboard_sql_cube(spark, folder)
+    assert {tuple(r)[:8]: tuple(r)[8:] for r in cube.collect()} == {
+        key: (n, exposed, len(customers), revenue) for key, (n, exposed, customers, revenue) in expected.items()}
+    copied = [line for line in _plan(cube).splitlines() if "Expand" in line]
+    assert copied and not any("customer_sk" in line for line in copied)
