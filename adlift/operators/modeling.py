@@ -393,7 +393,7 @@ class ExposureModels:
 
     @cached_property
     def logistic(self) -> LogisticModel:
-        train = self.training_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        train = self.training_rows.select(*FEATURES, "label").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return fit_logistic(train)
         finally:

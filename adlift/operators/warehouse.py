@@ -23,10 +23,12 @@ def conform_purchases(purchases: DataFrame) -> DataFrame:
     ``transaction_id`` and ``ingested_at`` are identical, so repeated
     deliveries collapse and later corrections replace earlier versions. The
     top-1-per-key filter is planned as a map-side group limit, so copies of a
-    hot transaction collapse before the shuffle. A NULL ``ad_exposed`` takes
-    the warehouse default, false; nothing else is changed or dropped.
+    hot transaction collapse before the shuffle. Rows are sorted by a hash of
+    their id first, because ids often differ only in their last characters and
+    are slow to compare. A NULL ``ad_exposed`` takes the warehouse default,
+    false; nothing else is changed or dropped.
     """
-    latest = Window.partitionBy("transaction_id").orderBy(F.col("ingested_at").desc())
+    latest = Window.partitionBy(F.xxhash64("transaction_id"), "transaction_id").orderBy(F.col("ingested_at").desc())
     current = (purchases.withColumn("_version", F.row_number().over(latest))
                .filter(F.col("_version") == 1).drop("_version"))
     return current.withColumn("ad_exposed", F.coalesce(F.col("ad_exposed"), F.lit(False))) \
@@ -250,15 +252,18 @@ def model_star_join(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFram
     """Purchases joined to their customer, day and product for modelling.
 
     Inner joins: rows whose customer, day or product key is NULL or unknown
-    drop out. ``category`` becomes ``product_category``; no campaign column
+    drop out. Purchases that still have their natural ids instead of surrogate
+    keys are joined on those. ``category`` becomes ``product_category``; no campaign column
     is carried, since campaign attributes would leak the exposure label.
     """
-    f = fact.select("transaction_id", "customer_sk", "product_sk", "date_sk", "ad_exposed",
+    customer = "customer_sk" if "customer_sk" in fact.columns else "customer_id"
+    product = "product_sk" if "product_sk" in fact.columns else "product_id"
+    f = fact.select("transaction_id", customer, product, "date_sk", "ad_exposed",
                     "discount_pct", "quantity", "total_amount")
-    c = dim_customer.select("customer_sk", "age", "loyalty_tier", "email_opt_in")
+    c = dim_customer.select(customer, "age", "loyalty_tier", "email_opt_in")
     d = dim_date.select("date_sk", "day_of_week", "quarter", "is_weekend", "month")
-    p = dim_product.select("product_sk", F.col("category").alias("product_category"), "base_price")
-    joined = f.join(c, "customer_sk", "inner").join(d, "date_sk", "inner").join(p, "product_sk", "inner")
+    p = dim_product.select(product, F.col("category").alias("product_category"), "base_price")
+    joined = f.join(c, customer, "inner").join(F.broadcast(d), "date_sk", "inner").join(p, product, "inner")
     return joined.select(
         "transaction_id", "ad_exposed", "discount_pct", "quantity", "total_amount", "age",
         "loyalty_tier", "email_opt_in", "day_of_week", "quarter", "is_weekend", "month",

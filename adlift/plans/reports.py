@@ -119,7 +119,7 @@ def fact_with_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases with customer, day and product attributes for modelling."""
     star = _star(spark, data_dir)
-    return wh.model_star_join(star.facts_with("customer_sk", "product_sk"), star.dim_customer, star.dim_date, star.dim_product)
+    return wh.model_star_join(star.dated_purchases, star.customers.rows, star.dim_date, star.products.rows)
 
 
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,11 +433,10 @@ _MODEL_CACHE: dict[tuple, mdl.ExposureModels] = {}
 
 
 def _star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling join, checkpointed: the label codes and the features both read it."""
-    star = _star(spark, data_dir)
-    shared_dir(spark)
-    return wh.model_star_join(star.facts_with("customer_sk", "product_sk"), star.dim_customer,
-                              star.dim_date, star.dim_product).checkpoint()
+    """The modelling join, stored: the label codes and the features both read it."""
+    stored = f"{run_folder(spark, 'model_rows')}/model_rows"
+    write_table(model_star_join(spark, data_dir), stored)
+    return spark.read.parquet(stored)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

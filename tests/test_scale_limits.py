@@ -87,3 +87,13 @@ def test_cube_counts_customers_once_without_copying_their_rows(spark, tmp_path):
         key: (n, exposed, len(customers), revenue) for key, (n, exposed, customers, revenue) in expected.items()}
     copied = [line for line in _plan(cube).splitlines() if "Expand" in line]
     assert copied and not any("customer_sk" in line for line in copied)
+
+
+def test_modelling_rows_need_no_surrogate_keys(spark, tmp_path):
+    """Numbering the dimensions would sort and store them, only to join the purchases twice. All rows are made up."""
+    purchases = [purchase(f"T{n:014d}", (None, "C000000001", "C000000002", "C000000009")[n % 4], n, None, pid="P000000001") for n in range(1, 9)]
+    folder = write_raw(spark, tmp_path, [shopper("C000000001"), shopper("C000000002")], [product("P000000001")],
+                       [campaign("CAM001", "A", "search", "Toys", 10)], purchases)
+    joined = reports.model_star_join(spark, folder)
+    assert sorted(r.transaction_id[-1] for r in joined.collect()) == ["1", "2", "5", "6"]
+    assert "customer_sk" not in _plan(joined)
