@@ -45,6 +45,8 @@ DIRECT_PARTITIONS = 500
 PARTITION_ROWS = 1 << 22
 #: Leaves are looked up in a table up to this depth; deeper trees would need too large a table.
 TABLE_DEPTH = 4
+#: The splits of a deeper tree have more than 64 bits.
+MOST_DEPTH = 6
 
 #: One level of a tree: per node the feature it splits on and the last bin that goes left.
 Level = list[tuple[int, int]]
@@ -262,6 +264,8 @@ def fit(train: DataFrame, features: list[str], label: str = "label", trees: int
         rate: float = 0.1) -> BoostedTrees:
     """Fit ``trees`` trees: the first to the labels, each later one to what is left, weighted by ``rate``."""
     shared_dir(train.sparkSession)
+    if depth > MOST_DEPTH:
+        raise ValueError(f"trees can have at most {MOST_DEPTH} levels, not {depth}")
     thresholds, rows = _thresholds(train, features)
     coder = Coder(thresholds)
     model = BoostedTrees(features, thresholds, [], np.zeros(len(features)))

@@ -185,3 +185,8 @@ def test_every_core_gets_as_many_blocks_of_training_rows(spark):
     blocks = boosting._blocks(train, ["age"], "label", boosting.Coder(thresholds), counted)
     held = blocks.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert len(held) == cores and max(held) - min(held) <= 1
+
+
+def test_trees_too_deep_to_look_up_are_refused(spark):
+    with pytest.raises(ValueError, match="at most 6 levels"):
+        mdl.fit_boosted(_features(spark, n=10), depth=7)
